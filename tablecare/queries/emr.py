@@ -239,3 +239,13 @@ def crosswalk_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the crosswalk file and load it back through the checked reader."""
     path = write_crosswalk(plain_crosswalk(spark, root), run_dir(spark, "crosswalk-csv"))
     return read_crosswalk(spark, path)
+
+
+def seeded_environment(spark: SparkSession, root: str) -> DataFrame:
+    """Seed starter accounts, visit types, roles, a tagged location and grants; report rows added."""
+    from tablecare.plans.seed import seed_environment
+    emr = {"person": table(spark, root, "person"), "emr_users": table(spark, root, "emr_users")}
+    seeded, report = seed_environment(spark, emr)
+    from tablecare.sources.tables import write_tables
+    write_tables(seeded, run_dir(spark, "seed"))
+    return report
