@@ -113,7 +113,7 @@ per AS (
     FROM sale_report WHERE state NOT IN ('draft', 'sent', 'cancel') GROUP BY partner_id
 ),
 top AS (SELECT row_number() OVER (ORDER BY revenue DESC, partner_id) AS rank, * FROM per ORDER BY rank LIMIT 10)
-SELECT top.rank, top.partner_id, m.name, m.ref, top.orders, CAST(top.revenue AS DECIMAL(18,2))
+SELECT top.rank, top.partner_id, m.name, m.ref, top.orders, CAST(top.revenue AS DECIMAL(18,2)) AS revenue
 FROM top LEFT JOIN masked_partner m ON m.id = top.partner_id"""
 
 

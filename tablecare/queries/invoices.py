@@ -27,7 +27,7 @@ WITH g AS (SELECT dimension, group_id, sum(price_subtotal) AS amount FROM ({part
 s AS (SELECT g.*, CASE WHEN sum(amount) OVER (PARTITION BY dimension) <> 0
                        THEN CAST(amount AS DOUBLE) / sum(amount) OVER (PARTITION BY dimension) END AS share,
              row_number() OVER (PARTITION BY dimension ORDER BY amount DESC, group_id) AS rank FROM g)
-SELECT dimension, rank, group_id, CAST(amount AS DECIMAL(18,2)), share FROM s WHERE rank <= 10"""
+SELECT dimension, rank, group_id, CAST(amount AS DECIMAL(18,2)) AS amount, share FROM s WHERE rank <= 10"""
 
 
 INVOICE_RANKINGS_SQL = _rankings_sql()
@@ -59,7 +59,7 @@ WITH t AS (
          coalesce(sum(price_subtotal) FILTER (WHERE payment_state = 'not_paid'), 0) AS unpaid,
          count(DISTINCT move_id) AS n
   FROM invoice_report WHERE {BOOKED} AND {CUSTOMER} AND {PERIOD})
-SELECT 'invoiced', CAST(invoiced AS DOUBLE) FROM t UNION ALL
+SELECT 'invoiced' AS kpi, CAST(invoiced AS DOUBLE) AS value FROM t UNION ALL
 SELECT 'unpaid', CAST(unpaid AS DOUBLE) FROM t UNION ALL
 SELECT 'count', CAST(n AS DOUBLE) FROM t UNION ALL
 SELECT 'average', CASE WHEN n > 0 THEN CAST(invoiced AS DOUBLE) / n END FROM t"""
@@ -71,6 +71,6 @@ def invoice_monthly_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 INVOICE_MONTHLY_AMOUNT_SQL = f"""
-SELECT CAST(date_trunc('month', invoice_date) AS DATE), CAST(sum(price_subtotal) AS DECIMAL(18,2)),
-       count(DISTINCT move_id)
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, CAST(sum(price_subtotal) AS DECIMAL(18,2)) AS amount,
+       count(DISTINCT move_id) AS invoices
 FROM invoice_report WHERE {BOOKED} AND {CUSTOMER} AND invoice_date IS NOT NULL GROUP BY 1"""

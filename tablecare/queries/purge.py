@@ -74,7 +74,7 @@ def purge_all(spark: SparkSession, root: str, configured=("emr", "erp")) -> Data
 
 PURGE_COUNTS_SQL = """
 WITH kept AS (SELECT * FROM person WHERE person_id IN (SELECT person_id FROM emr_users WHERE person_id IS NOT NULL) OR person_id = 1)
-SELECT 'person', (SELECT count(*) FROM person), (SELECT count(*) FROM kept) UNION ALL
+SELECT 'person' AS table_name, (SELECT count(*) FROM person) AS rows_before, (SELECT count(*) FROM kept) AS rows_after UNION ALL
 SELECT 'person_name', (SELECT count(*) FROM person_name), (SELECT count(*) FROM person_name WHERE person_id IN (SELECT person_id FROM kept)) UNION ALL
 SELECT 'person_address', (SELECT count(*) FROM person_address), (SELECT count(*) FROM person_address WHERE person_id = 1) UNION ALL
 SELECT 'person_attribute', (SELECT count(*) FROM person_attribute), (SELECT count(*) FROM person_attribute WHERE person_id = 1) UNION ALL

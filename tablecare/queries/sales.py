@@ -65,7 +65,8 @@ WITH o AS (
   SELECT *, CASE WHEN state IN ('draft', 'sent') THEN 'quotations'
                  WHEN state NOT IN ('draft', 'sent', 'cancel') THEN 'orders' END AS list FROM o
 )
-SELECT list, position, order_id, name, partner_id, user_id, invoice_status, CAST(amount_untaxed AS DECIMAL(18,2)) FROM (
+SELECT list, position, order_id, name, partner_id, user_id, invoice_status,
+       CAST(amount_untaxed AS DECIMAL(18,2)) AS amount_untaxed FROM (
   SELECT *, row_number() OVER (PARTITION BY list ORDER BY amount_untaxed DESC,
             CASE WHEN list = 'orders' THEN invoice_status END NULLS FIRST, order_id) AS position
   FROM l WHERE list IS NOT NULL) WHERE position <= 10"""
@@ -97,7 +98,8 @@ WITH f AS (
   SELECT 'average_order', CASE WHEN oc > 0 THEN CAST(rc AS DOUBLE) / oc END,
          CASE WHEN op > 0 THEN CAST(rp AS DOUBLE) / op END FROM t
 )
-SELECT kpi, cur, prev, CASE WHEN prev IS NOT NULL AND prev <> 0 THEN (cur - prev) / prev * 100 END FROM k"""
+SELECT kpi, cur AS current, prev AS previous,
+       CASE WHEN prev IS NOT NULL AND prev <> 0 THEN (cur - prev) / prev * 100 END AS change_pct FROM k"""
 
 
 def sales_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +108,8 @@ def sales_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 SALES_MONTHLY_REVENUE_SQL = f"""
-SELECT CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(price_subtotal) AS DECIMAL(18,2)),
-       count(DISTINCT order_id)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(price_subtotal) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT order_id) AS orders
 FROM sale_report WHERE {CONFIRMED} GROUP BY 1"""
 
 
@@ -128,7 +130,7 @@ WITH g AS (
   UNION ALL
   SELECT d || '_by_units', row_number() OVER (PARTITION BY d ORDER BY units DESC, group_id), * FROM g
 )
-SELECT ranking, rank, group_id, units, lines, CAST(revenue AS DECIMAL(18,2)) FROM r WHERE rank <= 10"""
+SELECT ranking, rank, group_id, units, lines, CAST(revenue AS DECIMAL(18,2)) AS revenue FROM r WHERE rank <= 10"""
 
 
 def sales_by_status(spark: SparkSession, root: str) -> DataFrame:
@@ -156,8 +158,8 @@ def customer_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 
 CUSTOMER_REVENUE_SHARE_SQL = f"""
 WITH p AS (SELECT partner_id, sum(price_subtotal) AS revenue FROM sale_report WHERE {CONFIRMED} GROUP BY 1)
-SELECT partner_id, CAST(revenue AS DECIMAL(18,2)),
-       CASE WHEN (SELECT sum(revenue) FROM p) <> 0 THEN CAST(revenue AS DOUBLE) / (SELECT sum(revenue) FROM p) END
+SELECT partner_id, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       CASE WHEN (SELECT sum(revenue) FROM p) <> 0 THEN CAST(revenue AS DOUBLE) / (SELECT sum(revenue) FROM p) END AS share
 FROM p"""
 
 
