@@ -43,6 +43,24 @@ def update_from(target: DataFrame, source: DataFrame, target_key: str, source_ke
     return joined.unionByName(no_key)
 
 
+def mask_attribute(df: DataFrame, types: DataFrame, type_key: str, name_col: str, name: str,
+                   values: dict, where=None, types_key: str | None = None) -> DataFrame:
+    """Rewrite columns of the rows whose type, looked up by id in ``types``, is called ``name``.
+
+    ``values`` maps a column to its new value (a Column); ``where`` narrows the
+    rows further, and a NULL condition leaves the row alone.  The type ids of
+    that name are made distinct first, so a repeated type row never repeats an
+    attribute row; the id list is a small dimension, which Spark broadcasts.
+    """
+    ids = (types.filter(F.col(name_col) == name)
+           .select(F.col(types_key or type_key).alias("_type_id"), F.lit(1).alias("_x")).distinct())
+    flagged = update_from(df, ids, type_key, "_type_id", {}, matched_col="_of_type")
+    cond = F.col("_of_type")
+    if where is not None:
+        cond = cond & F.coalesce(_c(where), F.lit(False))
+    return flagged.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in values.items()}).drop("_of_type")
+
+
 def smallest_per_key(df: DataFrame, key: str, order: str, cols) -> DataFrame:
     """One row per key: the values of the row with the smallest ``order``.
 

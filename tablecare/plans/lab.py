@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators import mask
-from tablecare.operators.link import crosswalk_by_uuid, rename_linked_logins, rename_orphans, update_from
+from tablecare.operators.link import (
+    crosswalk_by_uuid,
+    mask_attribute,
+    rename_linked_logins,
+    rename_orphans,
+    update_from,
+)
 from tablecare.operators.purge import truncate
 from tablecare.plans.settings import LAB_ALLOW_LIST, MaskSettings
 
@@ -81,21 +87,16 @@ def mask_lab_logins(login_user: DataFrame, system_user: DataFrame, password: str
 
 def mask_lab_addresses(address: DataFrame, parts: DataFrame, part_name: str = "level1") -> DataFrame:
     """Label the non-NULL address values of one part with the person id."""
-    wanted = parts.filter(F.col("part_name") == part_name).select(F.col("id").alias("address_part_id"))
-    flagged = update_from(address, wanted.withColumn("_x", F.lit(1)), "address_part_id", "address_part_id",
-                          {}, matched_col="_part")
-    cond = F.col("_part") & F.col("value").isNotNull()
-    return flagged.withColumn("value", F.when(cond, F.concat(F.lit("address1-"), F.col("person_id").cast("string")))
-                              .otherwise(F.col("value"))).drop("_part")
+    label = F.concat(F.lit("address1-"), F.col("person_id").cast("string"))
+    return mask_attribute(address, parts, "address_part_id", "part_name", part_name, {"value": label},
+                          where=F.col("value").isNotNull(), types_key="id")
 
 
 def mask_lab_relatives(identity: DataFrame, types: DataFrame) -> DataFrame:
     """Label primary-relative identities with the patient id."""
-    rel = types.filter(F.col("identity_type") == "PRIMARYRELATIVE").select(F.col("id").alias("identity_type_id"))
-    flagged = update_from(identity, rel.withColumn("_x", F.lit(1)), "identity_type_id", "identity_type_id",
-                          {}, matched_col="_rel")
-    return flagged.withColumn("identity_data", F.when(F.col("_rel"), F.concat(
-        F.lit("PRIMARYRELATIVE-"), F.col("patient_id").cast("string"))).otherwise(F.col("identity_data"))).drop("_rel")
+    label = F.concat(F.lit("PRIMARYRELATIVE-"), F.col("patient_id").cast("string"))
+    return mask_attribute(identity, types, "identity_type_id", "identity_type", "PRIMARYRELATIVE",
+                          {"identity_data": label}, types_key="id")
 
 
 def deidentify_lab(lab: dict, crosswalk: DataFrame, settings: MaskSettings) -> dict:

@@ -259,3 +259,35 @@ def test_rankings_break_ties_by_key_and_drop_null_groups(spark):
     df = spark.createDataFrame(rows, "g long, amount double")
     out = top_groups(df, {"g": "g"}, {"amount": F.sum("amount")}, "amount", n=10).orderBy("rank").collect()
     assert [r["group_key"] for r in out] == list(range(10))
+
+
+def test_attribute_mask_survives_repeated_types_and_null_conditions(spark):
+    from tablecare.operators.link import mask_attribute
+    attrs = spark.createDataFrame(
+        [(1, 10, 1, "a"), (2, 11, 1, None), (3, 12, 2, "c"), (4, None, None, "d")],
+        "id long, person_id long, type_id long, value string")
+    # the "relative" type is listed twice, as a repeated dimension row would be
+    types = spark.createDataFrame([(1, "relative"), (1, "relative"), (2, "contact")], "id long, name string")
+    out = mask_attribute(attrs, types, "type_id", "name", "relative",
+                         {"value": F.concat(F.lit("rel-"), F.col("person_id").cast("string"))},
+                         where=F.col("value").isNotNull(), types_key="id")
+    got = {r["id"]: r["value"] for r in out.collect()}
+    assert out.count() == 4
+    assert got == {1: "rel-10", 2: None, 3: "c", 4: "d"}
+
+
+def test_seeding_twice_adds_nothing_and_unknown_logins_get_no_roles(spark):
+    from tablecare.plans.seed import SeedSpec, seed_environment
+    person = spark.createDataFrame([(5, "u5")], "person_id long, uuid string")
+    users = spark.createDataFrame([(7, 5, "registration")], "user_id long, person_id long, username string")
+    spec = SeedSpec(user_roles=(("registration", "Registration"), ("nobody", "Clinician")))
+    seeded, report = seed_environment(spark, {"person": person, "emr_users": users}, spec)
+    added = {r["table_name"]: r["rows_added"] for r in report.collect()}
+    # "registration" exists already, so only the second account is created
+    assert added["person"] == 1 and added["emr_users"] == 1 and added["provider"] == 1
+    assert [r["person_id"] for r in seeded["person"].filter(F.col("person_id") != 5).collect()] == [6]
+    roles = {(r["user_id"], r["role"]) for r in seeded["user_role"].collect()}
+    assert roles == {(7, "Registration")}
+    assert added["location_tag_map"] == len(spec.location_tags)
+    _, again = seed_environment(spark, seeded, spec)
+    assert {r["rows_added"] for r in again.collect()} == {0}
