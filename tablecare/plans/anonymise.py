@@ -2,7 +2,9 @@
 
 The EMR run produces the crosswalk; the LAB and ERP copies are masked from
 that same crosswalk, which is cached for the run only and never written to
-lasting storage.  Every output table is written whole (overwrite), and all
+lasting storage.  With a target folder the masked EMR tables are written
+first and the crosswalk is rebuilt from them as read back, so the masking
+runs once and later steps start from stored tables, not from its lineage.  Every output table is written whole (overwrite), and all
 draws are keyed, so a rerun after a stop part-way gives exactly the tables
 of an uninterrupted run whatever the stopped run left behind.
 """
@@ -17,17 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.link import update_from
-from tablecare.plans.emr import deidentify_emr
+from tablecare.plans.emr import deidentify_emr, emr_crosswalk
 from tablecare.plans.erp import deidentify_erp
 from tablecare.plans.lab import deidentify_lab
 from tablecare.plans.settings import MaskSettings
-from tablecare.sources.tables import write_tables
+from tablecare.sources.tables import read_tables, write_tables
 
 
 @dataclass
 class AnonymiseResult:
-    """What a run returns: the crosswalk (recomputable from the inputs), the
-    masked tables, and the partners and LAB patients the crosswalk missed."""
+    """What a run returns: the crosswalk (recomputable from the masked tables),
+    the masked tables (as written, when a target was given), and the
+    partners and LAB patients the crosswalk missed."""
 
     crosswalk: DataFrame
     emr: dict
@@ -61,6 +64,15 @@ def _reads_from(df: DataFrame, root: str) -> bool:
     return any(os.path.abspath(f.replace("file:", "")).startswith(root) for f in df.inputFiles())
 
 
+def _stored(tables: dict, folder: str) -> dict:
+    """Write each table whole under ``folder`` and return the tables as read back."""
+    write_tables(tables, folder)
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    return read_tables(spark, folder, list(tables))
+
+
 def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: str | None = None,
               erp_fks=()) -> AnonymiseResult:
     """Run EMR, then LAB and ERP from one crosswalk; write everything under ``target``.
@@ -69,25 +81,29 @@ def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: s
     tables, each table overwritten whole.  Inputs are never read from the
     target.  Returns the crosswalk and the unmatched partners and patients.
     """
+    if target is not None:
+        for group in (emr, lab, erp):
+            for name, df in group.items():
+                if _reads_from(df, target):
+                    raise ValueError(f"input table {name} is read from the output folder {target}")
     masked_emr, crosswalk = deidentify_emr(emr, settings)
+    if target is not None:
+        masked_emr = _stored(masked_emr, os.path.join(target, "emr"))
+        crosswalk = emr_crosswalk(masked_emr, emr, settings.lite)
     cached = crosswalk.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         masked_lab = deidentify_lab(lab, cached, settings)
         masked_erp = deidentify_erp(erp, cached, settings, fks=erp_fks)
         unmatched = unmatched_partner_refs(erp["res_partner"], cached)
         masked_erp["res_partner"] = label_unmatched_partners(masked_erp["res_partner"], unmatched)
-        missing_lab = None
         if "patient_view" in masked_lab:
             masked_lab["patient_view"] = label_unmatched_lab_patients(masked_lab["patient_view"])
-            missing_lab = masked_lab["patient_view"].filter(~F.col("matched")).select("id", "uuid")
         if target is not None:
-            for group in (emr, lab, erp):
-                for name, df in group.items():
-                    if _reads_from(df, target):
-                        raise ValueError(f"input table {name} is read from the output folder {target}")
-            write_tables(masked_emr, os.path.join(target, "emr"))
-            write_tables(masked_lab, os.path.join(target, "lab"))
-            write_tables(masked_erp, os.path.join(target, "erp"))
+            masked_lab = _stored(masked_lab, os.path.join(target, "lab"))
+            masked_erp = _stored(masked_erp, os.path.join(target, "erp"))
     finally:
         cached.unpersist()
+    missing_lab = None
+    if "patient_view" in masked_lab:
+        missing_lab = masked_lab["patient_view"].filter(~F.col("matched")).select("id", "uuid")
     return AnonymiseResult(crosswalk, masked_emr, masked_lab, masked_erp, unmatched, missing_lab)

@@ -119,6 +119,17 @@ def mask_attributes(attrs: DataFrame, settings: MaskSettings, types: DataFrame |
     return out.select(*attrs.columns)
 
 
+def emr_crosswalk(masked: dict, original: dict, lite: bool = False) -> DataFrame:
+    """The crosswalk from the masked person, identifier and name tables and the original keys.
+
+    Given masked tables read back from storage, this is a few joins over
+    scans: the masking itself is not computed again.
+    """
+    return build_crosswalk(masked["person"], masked["patient_identifier"], masked["person_name"],
+                           original["patient_identifier"], original["person"],
+                           addresses=original.get("person_address") if lite else None)
+
+
 def deidentify_emr(emr: dict, settings: MaskSettings) -> tuple[dict, DataFrame]:
     """Mask an EMR copy; returns the masked tables and the crosswalk.
 
@@ -143,8 +154,4 @@ def deidentify_emr(emr: dict, settings: MaskSettings) -> tuple[dict, DataFrame]:
         out["person_attribute"] = mask_attributes(emr["person_attribute"], settings,
                                                   emr.get("person_attribute_type"))
     out = truncate(out, EMR_UNUSED_TABLES)
-    crosswalk = build_crosswalk(
-        out["person"], out["patient_identifier"], out["person_name"],
-        emr["patient_identifier"], emr["person"],
-        addresses=emr.get("person_address") if settings.lite else None)
-    return out, crosswalk
+    return out, emr_crosswalk(out, emr, settings.lite)

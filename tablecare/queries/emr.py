@@ -142,11 +142,16 @@ WHERE person_attribute_type_id NOT IN (3, 4, 5)"""
 
 
 def _masked_emr(spark: SparkSession, root: str, profile: str, write: bool = True):
+    """Mask the EMR tables; when written, return them as read back, with the
+    crosswalk rebuilt from those, so the masking is computed once."""
     tables = emr_tables(spark, root)
     masked, crosswalk = emr_plan.deidentify_emr(tables, demo_settings(profile))
     if write:
-        from tablecare.sources.tables import write_tables
-        write_tables(masked, run_dir(spark, f"emr-{profile}"))
+        from tablecare.sources.tables import read_tables, write_tables
+        target = run_dir(spark, f"emr-{profile}")
+        write_tables(masked, target)
+        masked = read_tables(spark, target, list(masked))
+        crosswalk = emr_plan.emr_crosswalk(masked, tables, profile == "lite")
     return masked, crosswalk
 
 

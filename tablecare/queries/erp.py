@@ -37,8 +37,9 @@ def _masked_erp(spark: SparkSession, root: str, profile: str) -> dict:
     xw = masked_crosswalk(spark, root) if profile == "full" else _lite_crosswalk(spark, root)
     erp = {"res_partner": table(spark, root, "res_partner"), "event_records": table(spark, root, "event_records")}
     masked = erp_plan.deidentify_erp(erp, xw, demo_settings(profile))
-    write_tables(masked, run_dir(spark, f"erp-{profile}"))
-    return masked
+    target = run_dir(spark, f"erp-{profile}")
+    write_tables(masked, target)
+    return {name: read_table(spark, target, name) for name in masked}
 
 
 def masked_partners(spark: SparkSession, root: str) -> DataFrame:
