@@ -19,10 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.link import update_from
-from tablecare.plans.emr import deidentify_emr, emr_crosswalk
+from tablecare.operators.aggregate import build_pool
+from tablecare.plans import sales as sales_plan
+from tablecare.plans.emr import (
+    deidentify_emr,
+    emr_crosswalk,
+    identifier_prefixes,
+    mask_names,
+    mask_persons,
+    new_identifiers,
+)
+from tablecare.plans.erp import mask_partners_full
 from tablecare.plans.erp import deidentify_erp
 from tablecare.plans.lab import deidentify_lab
 from tablecare.plans.settings import MaskSettings
+from tablecare.session import materialize
 from tablecare.sources.tables import read_tables, write_tables
 
 
@@ -107,3 +118,36 @@ def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: s
     if "patient_view" in masked_lab:
         missing_lab = masked_lab["patient_view"].filter(~F.col("matched")).select("id", "uuid")
     return AnonymiseResult(crosswalk, masked_emr, masked_lab, masked_erp, unmatched, missing_lab)
+
+
+def pseudonymous_top_customers(emr: dict, partner: DataFrame, sales: DataFrame, settings: MaskSettings,
+                               n: int = 10) -> DataFrame:
+    """The ``n`` customers with the most confirmed revenue, shown only by their substitute identity.
+
+    Ranking comes first.  Then only the ranked partners, and the persons
+    holding one of their refs as an old identifier, are masked.  The name
+    pool and the identifier prefixes are still built from the whole tables,
+    so every substitute identity is exactly the one a full run gives.  The
+    ``n`` refs are a proven-small side and are broadcast; the persons that
+    hold them are joined by Spark's own size-checked choice, since a
+    repeated identifier may have many holders.  The ranking and the holders
+    feed several branches, so each is computed once and stored.
+    """
+    top = materialize(sales_plan.rank_customers(sales, n))
+    ranked = partner.join(F.broadcast(top.select(F.col("partner_id").alias("id"))), "id", "left_semi")
+    refs = ranked.select(F.col("ref").alias("identifier")).filter(F.col("identifier").isNotNull()).distinct()
+    ids = emr["patient_identifier"]
+    holders = materialize(ids.join(F.broadcast(refs), "identifier", "left_semi")
+                          .select(F.col("patient_id").alias("person_id")).distinct())
+    person = emr["person"].join(holders, "person_id", "left_semi")
+    names = emr["person_name"].join(holders, "person_id", "left_semi")
+    held_ids = ids.join(holders.withColumnRenamed("person_id", "patient_id"), "patient_id", "left_semi")
+    masked = {
+        "person": mask_persons(person, settings),
+        "person_name": mask_names(names, settings, pool=build_pool(emr["person_name"])),
+        "patient_identifier": new_identifiers(held_ids, settings, emr.get("patient_identifier_type"),
+                                              prefixes=identifier_prefixes(ids, settings)),
+    }
+    crosswalk = emr_crosswalk(masked, {"person": person, "patient_identifier": held_ids})
+    shown = label_unmatched_partners(mask_partners_full(ranked, crosswalk), unmatched_partner_refs(ranked, crosswalk))
+    return sales_plan.top_customers(sales, shown, n, top=top)

@@ -84,9 +84,19 @@ def default_prefixes(identifiers: DataFrame, main_type: int = 3) -> DataFrame:
             .filter(F.col("prefix").isNotNull()).distinct())
 
 
-def new_identifiers(identifiers: DataFrame, settings: MaskSettings, types: DataFrame | None = None) -> DataFrame:
-    """One fresh preferred identifier per patient, replacing all old ones."""
-    prefixes = list(settings.prefixes) if settings.prefixes else default_prefixes(identifiers, settings.main_identifier_type)
+def identifier_prefixes(identifiers: DataFrame, settings: MaskSettings):
+    """The prefixes new identifiers are drawn from: the configured ones, else those in use."""
+    return list(settings.prefixes) if settings.prefixes else default_prefixes(identifiers, settings.main_identifier_type)
+
+
+def new_identifiers(identifiers: DataFrame, settings: MaskSettings, types: DataFrame | None = None,
+                    prefixes=None) -> DataFrame:
+    """One fresh preferred identifier per patient, replacing all old ones.
+
+    ``prefixes`` defaults to :func:`identifier_prefixes` of ``identifiers``;
+    pass those of the whole table when masking only some patients.
+    """
+    prefixes = prefixes if prefixes is not None else identifier_prefixes(identifiers, settings)
     id_type = settings.main_identifier_type
     if types is not None:
         from tablecare.operators.link import lookup_scalar

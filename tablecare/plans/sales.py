@@ -139,15 +139,21 @@ def approx_distinct_orders_by_category(sales: DataFrame, rsd: float = 0.01) -> D
             .agg(F.approx_count_distinct("order_id", rsd).cast("long").alias("orders_approx")))
 
 
-def top_customers(sales: DataFrame, partners: DataFrame, n: int = 10) -> DataFrame:
+def rank_customers(sales: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` partners with the most confirmed revenue: rank, partner_id, orders, revenue."""
+    per = confirmed(sales).groupBy("partner_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("price_subtotal").alias("revenue"))
+    return top_rows(per, [F.col("revenue").desc(), F.col("partner_id").asc()], n, position_col="rank")
+
+
+def top_customers(sales: DataFrame, partners: DataFrame, n: int = 10, top: DataFrame | None = None) -> DataFrame:
     """Customers ranked by confirmed revenue over the whole history, with their (masked) name and ref.
 
-    The per-partner totals are cut to ``n`` rows before meeting the partner
-    table, so the join carries a bounded side.
+    The per-partner totals are cut to ``n`` rows (or ``top``, from
+    :func:`rank_customers`) before meeting the partner table, so the join
+    carries a bounded side.
     """
-    per = confirmed(sales).groupBy("partner_id").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("price_subtotal").alias("revenue"))
-    top = top_rows(per, [F.col("revenue").desc(), F.col("partner_id").asc()], n, position_col="rank")
+    top = top if top is not None else rank_customers(sales, n)
     names = partners.select(F.col("id").alias("partner_id"), "name", "ref")
     return (names.join(F.broadcast(top), "partner_id", "right")
             .select("rank", "partner_id", "name", "ref", F.col("orders").cast("long"), F.col("revenue").cast(MONEY)))

@@ -100,11 +100,8 @@ SELECT id, ref, name FROM res_partner WHERE ref IS NOT NULL AND ref NOT IN (SELE
 
 def pseudonymous_top_customers(spark: SparkSession, root: str) -> DataFrame:
     """Top ten customers by confirmed revenue, showing only masked names and new refs."""
-    partner = table(spark, root, "res_partner")
-    xw = masked_crosswalk(spark, root)
-    masked = erp_plan.mask_partners_full(partner, xw)
-    masked = anon_plan.label_unmatched_partners(masked, anon_plan.unmatched_partner_refs(partner, xw))
-    return sales_plan.top_customers(table(spark, root, "sale_report"), masked)
+    return anon_plan.pseudonymous_top_customers(emr_tables(spark, root), table(spark, root, "res_partner"),
+                                                table(spark, root, "sale_report"), demo_settings())
 
 
 PSEUDONYMOUS_TOP_CUSTOMERS_SQL = f"""
