@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.aggregate import account_balances, days_sales_outstanding, monthly_series
-from tablecare.operators.filters import filter_period
+from tablecare.operators.filters import filter_dimensions, filter_period, filter_related
 from tablecare.operators.ranking import rank_within, share_of_total, stack_dimensions, top_rows
 
 MONEY = "decimal(18,2)"
@@ -21,9 +21,19 @@ def booked(invoices: DataFrame) -> DataFrame:
     return invoices.filter(~F.col("state").isin(list(OPEN_STATES)))
 
 
-def invoice_rankings(invoices: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 90, n: int = 10) -> DataFrame:
-    """Top invoiced groups per dimension with each group's share of the dimension total."""
-    lines = filter_period(booked(invoices), "invoice_date", days, as_of).filter(F.col("price_subtotal") >= 0)
+def invoice_rankings(invoices: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 90, n: int = 10,
+                     offset: int = 0, countries=(), partners=(), category=None) -> DataFrame:
+    """Top invoiced groups per dimension with each group's share of the dimension total.
+
+    Filters: the period (``offset`` periods back), chosen countries and
+    partners (empty keeps all), and invoices having a line of ``category``
+    in any state; such an invoice's other lines count too, each once.
+    Shares are over the filtered lines.
+    """
+    lines = filter_period(booked(invoices), "invoice_date", days, as_of, offset).filter(F.col("price_subtotal") >= 0)
+    lines = filter_dimensions(lines, {"country_id": countries, "partner_id": partners})
+    if category is not None:
+        lines = filter_related(lines, "move_id", invoices, "move_id", F.col("product_categ_id") == F.lit(category))
     stacked = stack_dimensions(lines, {d: d for d in INVOICE_DIMENSIONS}, "long", keep=["price_subtotal"])
     grouped = (stacked.filter(F.col("group_key").isNotNull()).groupBy("dimension", "group_key")
                .agg(F.sum("price_subtotal").alias("amount")))

@@ -17,10 +17,21 @@ def invoice_rankings(spark: SparkSession, root: str) -> DataFrame:
     return invoices.invoice_rankings(table(spark, root, "invoice_report"))
 
 
-def _rankings_sql() -> str:
+# The filters the filtered ranking applies: the last 90 days, two countries,
+# every partner, and invoices holding a line of category 2.
+FILTER_COUNTRIES, FILTER_PARTNERS, FILTER_CATEGORY = (101, 60), (), 2
+
+
+def invoice_rankings_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice rankings under dashboard filters: chosen countries and invoices with a line of one category."""
+    return invoices.invoice_rankings(table(spark, root, "invoice_report"), countries=FILTER_COUNTRIES,
+                                     partners=FILTER_PARTNERS, category=FILTER_CATEGORY)
+
+
+def _rankings_sql(extra: str = "") -> str:
     parts = " UNION ALL ".join(
         f"SELECT '{d}' AS dimension, {d} AS group_id, price_subtotal FROM invoice_report "
-        f"WHERE {BOOKED} AND {PERIOD} AND price_subtotal >= 0 AND {d} IS NOT NULL"
+        f"WHERE {BOOKED} AND {PERIOD} AND price_subtotal >= 0 AND {d} IS NOT NULL{extra}"
         for d in invoices.INVOICE_DIMENSIONS)
     return f"""
 WITH g AS (SELECT dimension, group_id, sum(price_subtotal) AS amount FROM ({parts}) GROUP BY dimension, group_id),
@@ -31,6 +42,9 @@ SELECT dimension, rank, group_id, CAST(amount AS DECIMAL(18,2)) AS amount, share
 
 
 INVOICE_RANKINGS_SQL = _rankings_sql()
+INVOICE_RANKINGS_FILTERED_SQL = _rankings_sql(
+    " AND country_id IN (101, 60)"
+    " AND move_id IN (SELECT move_id FROM invoice_report WHERE product_categ_id = 2)")
 
 
 def top_invoices(spark: SparkSession, root: str) -> DataFrame:

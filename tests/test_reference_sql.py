@@ -35,6 +35,7 @@ CASES = {
     "sales_by_status": (sales.sales_by_status, sales.SALES_BY_STATUS_SQL),
     "customer_revenue_share": (sales.customer_revenue_share, sales.CUSTOMER_REVENUE_SHARE_SQL),
     "invoice_rankings": (invoices.invoice_rankings, invoices.INVOICE_RANKINGS_SQL),
+    "invoice_rankings_filtered": (invoices.invoice_rankings_filtered, invoices.INVOICE_RANKINGS_FILTERED_SQL),
     "top_invoices": (invoices.top_invoices, invoices.TOP_INVOICES_SQL),
     "invoice_kpis": (invoices.invoice_kpis, invoices.INVOICE_KPIS_SQL),
     "invoice_monthly_amount": (invoices.invoice_monthly_amount, invoices.INVOICE_MONTHLY_AMOUNT_SQL),
