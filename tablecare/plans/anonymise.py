@@ -133,12 +133,12 @@ def pseudonymous_top_customers(emr: dict, partner: DataFrame, sales: DataFrame,
     repeated identifier may have many holders.  The ranking and the holders
     feed several branches, so each is computed once and stored.
     """
-    top = materialize(sales_plan.rank_customers(sales, n))
+    top = materialize(sales_plan.rank_customers(sales, n), "top-customers")
     ranked = partner.join(F.broadcast(top.select(F.col("partner_id").alias("id"))), "id", "left_semi")
     refs = ranked.select(F.col("ref").alias("identifier")).filter(F.col("identifier").isNotNull()).distinct()
     ids = emr["patient_identifier"]
     holders = materialize(ids.join(F.broadcast(refs), "identifier", "left_semi")
-                          .select(F.col("patient_id").alias("person_id")).distinct())
+                          .select(F.col("patient_id").alias("person_id")).distinct(), "ref-holders")
     person = emr["person"].join(holders, "person_id", "left_semi")
     names = emr["person_name"].join(holders, "person_id", "left_semi")
     held_ids = ids.join(holders.withColumnRenamed("person_id", "patient_id"), "patient_id", "left_semi")

@@ -59,18 +59,19 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder and read it back.
 
     For a result that several later steps read: they scan the stored files
-    instead of each repeating the work, and a lost executor rereads them
-    instead of recomputing the inputs.
+    instead of each repeating the work, a lost executor rereads them instead
+    of recomputing the inputs, and the stored size guides Spark's join
+    choices.  One job computes and writes (a reliable ``checkpoint()`` would
+    compute its input a second time to write it).
     """
     spark = df.sparkSession
-    folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
