@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and
-# skew splitting, UTC so timestamps without zone never shift, ANSI arithmetic.
+# skew splitting, UTC so timestamps without zone never shift, ANSI arithmetic,
+# and streaming state kept in RocksDB (off the JVM heap, spilled to disk) so a
+# large set of seen event ids does not exhaust executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

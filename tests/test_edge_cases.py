@@ -291,3 +291,21 @@ def test_seeding_twice_adds_nothing_and_unknown_logins_get_no_roles(spark):
     assert added["location_tag_map"] == len(spec.location_tags)
     _, again = seed_environment(spark, seeded, spec)
     assert {r["rows_added"] for r in again.collect()} == {0}
+
+
+def test_stream_with_dedup_horizon_publishes_each_event_once(spark, tmp_path):
+    from tablecare.streaming.outbox import redact_outbox_stream
+    # made-up outbox events: id 1 is delivered twice, id 2 once
+    rows = [(1, "u1", "t", "sale_order", dt.datetime(2026, 1, 1, 10), "/o/1", '{"customerId": "C-9"}', None),
+            (1, "u1", "t", "sale_order", dt.datetime(2026, 1, 1, 10), "/o/1", '{"customerId": "C-9"}', None),
+            (2, "u2", "t", "patient", dt.datetime(2026, 1, 1, 11), "/p/2", '{"customerId": "C-8"}', None)]
+    schema = ("id long, uuid string, title string, category string, timestamp timestamp_ntz, uri string, "
+              "object string, tags string")
+    src = str(tmp_path / "feed")
+    spark.createDataFrame(rows, schema).write.parquet(src)
+    q = redact_outbox_stream(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"),
+                             spark.read.parquet(src).schema, dedup_horizon="1 day")
+    q.awaitTermination()
+    out = {r["id"]: r["object"] for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+    assert out == {1: '{"customerId": "XXX123456"}', 2: '{"customerId": "C-8"}'}
