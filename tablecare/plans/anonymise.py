@@ -97,10 +97,16 @@ def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: s
             for name, df in group.items():
                 if _reads_from(df, target):
                     raise ValueError(f"input table {name} is read from the output folder {target}")
-    masked_emr, crosswalk = deidentify_emr(emr, settings)
     if target is not None:
-        masked_emr = _stored(masked_emr, os.path.join(target, "emr"))
+        # The pool is read twice (its size and the draws); cache it for the EMR write only.
+        pool = build_pool(emr["person_name"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            masked_emr = _stored(deidentify_emr(emr, settings, pool)[0], os.path.join(target, "emr"))
+        finally:
+            pool.unpersist()
         crosswalk = emr_crosswalk(masked_emr, emr, settings.lite)
+    else:
+        masked_emr, crosswalk = deidentify_emr(emr, settings)
     cached = crosswalk.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         masked_lab = deidentify_lab(lab, cached, settings)

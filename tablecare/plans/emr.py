@@ -140,16 +140,19 @@ def emr_crosswalk(masked: dict, original: dict, lite: bool = False) -> DataFrame
                            addresses=original.get("person_address") if lite else None)
 
 
-def deidentify_emr(emr: dict, settings: MaskSettings) -> tuple[dict, DataFrame]:
+def deidentify_emr(emr: dict, settings: MaskSettings, pool: DataFrame | None = None) -> tuple[dict, DataFrame]:
     """Mask an EMR copy; returns the masked tables and the crosswalk.
 
+    ``pool`` is the name pool of ``person_name`` when the caller has it
+    already (for example cached for one write).
+
     Reads (when present) person, person_name, person_address,
     patient_identifier, person_attribute, emr_users or users,
     global_property and the type tables.  Tables it does not know pass
     through; unused tables are emptied.
     """
     out = dict(emr)
-    out["person_name"] = mask_names(emr["person_name"], settings)
+    out["person_name"] = mask_names(emr["person_name"], settings, pool)
     out["person"] = mask_persons(emr["person"], settings)
     if "person_address" in emr:
         out["person_address"] = mask.mask_address(emr["person_address"], "person_id", settings.as_of)

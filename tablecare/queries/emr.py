@@ -145,14 +145,19 @@ def _masked_emr(spark: SparkSession, root: str, profile: str, write: bool = True
     """Mask the EMR tables; when written, return them as read back, with the
     crosswalk rebuilt from those, so the masking is computed once."""
     tables = emr_tables(spark, root)
-    masked, crosswalk = emr_plan.deidentify_emr(tables, demo_settings(profile))
-    if write:
-        from tablecare.sources.tables import read_tables, write_tables
+    if not write:
+        return emr_plan.deidentify_emr(tables, demo_settings(profile))
+    from pyspark import StorageLevel
+    from tablecare.sources.tables import read_tables, write_tables
+    pool = build_pool(tables["person_name"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        masked, _ = emr_plan.deidentify_emr(tables, demo_settings(profile), pool)
         target = run_dir(spark, f"emr-{profile}")
         write_tables(masked, target)
-        masked = read_tables(spark, target, list(masked))
-        crosswalk = emr_plan.emr_crosswalk(masked, tables, profile == "lite")
-    return masked, crosswalk
+    finally:
+        pool.unpersist()
+    masked = read_tables(spark, target, list(masked))
+    return masked, emr_plan.emr_crosswalk(masked, tables, profile == "lite")
 
 
 def masked_persons(spark: SparkSession, root: str) -> DataFrame:
