@@ -134,13 +134,16 @@ def pseudonymous_top_customers(emr: dict, partner: DataFrame, sales: DataFrame,
     holding one of their refs as an old identifier, are masked.  The name
     pool and the identifier prefixes are still built from the whole tables,
     so every substitute identity is exactly the one a full run gives.  The
-    ``n`` refs are a proven-small side and are broadcast; the persons that
-    hold them are joined by Spark's own size-checked choice, since a
-    repeated identifier may have many holders.  The ranking and the holders
-    feed several branches, so each is computed once and stored.
+    ranking is at most ``n`` rows, so it is brought to the driver once and
+    its partner ids become a literal filter that reaches the partner scan;
+    their refs (at most ``n``, partner ids being unique) are broadcast.
+    The persons that hold them are joined by Spark's own size-checked
+    choice, since a repeated identifier may have many holders, and are
+    stored once because three branches read them.
     """
-    top = materialize(sales_plan.rank_customers(sales, n), "top-customers")
-    ranked = partner.join(F.broadcast(top.select(F.col("partner_id").alias("id"))), "id", "left_semi")
+    ranking = sales_plan.rank_customers(sales, n)
+    top = sales.sparkSession.createDataFrame(ranking.collect(), ranking.schema)
+    ranked = partner.filter(F.col("id").isin([r["partner_id"] for r in top.collect()]))
     refs = ranked.select(F.col("ref").alias("identifier")).filter(F.col("identifier").isNotNull()).distinct()
     ids = emr["patient_identifier"]
     holders = materialize(ids.join(F.broadcast(refs), "identifier", "left_semi")

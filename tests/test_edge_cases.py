@@ -309,3 +309,15 @@ def test_stream_with_dedup_horizon_publishes_each_event_once(spark, tmp_path):
     out = {r["id"]: r["object"] for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
     assert out == {1: '{"customerId": "XXX123456"}', 2: '{"customerId": "C-8"}'}
+
+
+def test_top_customers_without_confirmed_sales_is_empty(spark, data_dir):
+    import os
+    from tablecare.plans.anonymise import pseudonymous_top_customers
+    from tablecare.sources.tables import read_tables
+    root = os.path.join(data_dir, "sf0.001")
+    t = read_tables(spark, root, ["person", "person_name", "patient_identifier", "res_partner", "sale_report"])
+    drafts = t["sale_report"].withColumn("state", F.lit("draft"))
+    out = pseudonymous_top_customers(t, t["res_partner"], drafts, S)
+    assert out.columns == ["rank", "partner_id", "name", "ref", "orders", "revenue"]
+    assert out.count() == 0
