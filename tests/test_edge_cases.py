@@ -321,3 +321,14 @@ def test_top_customers_without_confirmed_sales_is_empty(spark, data_dir):
     out = pseudonymous_top_customers(t, t["res_partner"], drafts, S)
     assert out.columns == ["rank", "partner_id", "name", "ref", "orders", "revenue"]
     assert out.count() == 0
+
+
+def test_materialize_stores_under_the_shared_folder_and_keeps_rows(spark):
+    from tablecare.session import materialize
+    df = spark.range(100).withColumn("v", F.col("id") % 7)
+    stored = materialize(df, "probe")
+    def plain(path):
+        return re.sub(r"^file:/*", "/", path)
+    shared = plain(spark.conf.get("spark.checkpoint.dir")).rstrip("/")
+    assert stored.inputFiles() and all(plain(f).startswith(shared + "/") for f in stored.inputFiles())
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
