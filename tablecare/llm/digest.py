@@ -1,6 +1,6 @@
 """Document fingerprints from improbable features, to tell how much two texts share.
 
-Every window of 32 bytes gets a measure of its (collision) entropy: how often
+Every window of 16 bytes gets a measure of its (collision) entropy: how often
 its bytes repeat nearby.  How rare each value is in the whole corpus ranks the
 windows, and a window that is the rarest in enough neighbourhoods becomes a
 feature.  Features depend on nearby bytes only, so an edit changes few.  They
@@ -15,17 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 32
-NEIGHBOURHOOD = 64
-MIN_WINS = 16
+WINDOW = 16
+NEIGHBOURHOOD = 32
+MIN_WINS = 8
 VALUES = WINDOW * WINDOW
 FILTER_BYTES, FEATURES_PER_FILTER, BITS_PER_FEATURE = 256, 160, 5
 FILTER_BITS = FILTER_BYTES * 8
-CHUNK = 1 << 20
+BIT_SHIFTS = np.arange(BITS_PER_FEATURE, dtype=np.uint64) * np.uint64(11)
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)  # odd numbers that spread bits well
+CHUNK, PLACE_BITS = 1 << 20, 21
 OVERLAP = 2 * WINDOW + NEIGHBOURHOOD
 
 
@@ -36,7 +37,7 @@ def _chunks(text: bytes) -> Iterator[bytes]:
 
 
 def window_values(text: bytes) -> np.ndarray:
-    """For each window, how often its bytes equal one of the 31 before them; high where entropy is low."""
+    """For each window, how often its bytes equal one of the 15 before them; high where entropy is low."""
     data = np.frombuffer(text, np.uint8)
     repeats = np.zeros(len(data), np.uint8)
     for back in range(1, min(WINDOW, len(data))):
@@ -45,30 +46,40 @@ def window_values(text: bytes) -> np.ndarray:
     return sums[WINDOW:] - sums[:-WINDOW] if len(data) >= WINDOW else np.zeros(0, np.int32)
 
 
-def _features(text: bytes, ranks: np.ndarray) -> Iterator[bytes]:
-    """The windows that are the rarest (the first, among equals) in at least 16 neighbourhoods."""
-    for chunk in _chunks(text):
-        best = ranks[window_values(chunk)].astype(np.int64) << 32
-        best |= np.arange(len(best))
-        if not len(best):
-            yield from [chunk] if chunk else []
-            continue
-        wins, reach = min(MIN_WINS, max(len(best) - NEIGHBOURHOOD, 1)), 1
-        while reach < NEIGHBOURHOOD and reach < len(best):
-            best = np.minimum(best[:-reach], best[reach:])
-            reach *= 2
-        places, counts = np.unique(best & 0xFFFFFFFF, return_counts=True)
-        yield from (chunk[p:p + WINDOW] for p in places[counts >= min(wins, counts.max())].tolist())
+def _rarest(text: bytes, ranks: np.ndarray) -> np.ndarray:
+    """Where the windows stand that are the rarest (the first, among equals) in at least 8 neighbourhoods."""
+    best = ranks[window_values(text)] << PLACE_BITS
+    best |= np.arange(len(best), dtype=np.int32)
+    wins, reach = min(MIN_WINS, max(len(best) - NEIGHBOURHOOD, 1)), 1
+    while reach < NEIGHBOURHOOD and reach < len(best):
+        best = np.minimum(best[:-reach], best[reach:])
+        reach *= 2
+    winners = best & ((1 << PLACE_BITS) - 1)
+    firsts = np.flatnonzero(np.diff(winners, prepend=-1))
+    counts = np.diff(firsts, append=len(winners))
+    return winners[firsts[counts >= min(wins, counts.max())]]
+
+
+def _feature_hashes(text: bytes, ranks: np.ndarray) -> np.ndarray:
+    """A hash of each feature; a text shorter than a window is one feature."""
+    if len(text) < WINDOW:
+        text = text.ljust(WINDOW, b"\0")
+    data = np.frombuffer(text, np.uint8)
+    halves = data[_rarest(text, ranks)[:, None] + np.arange(WINDOW)].view(np.uint64)
+    mixed = (halves[:, 0] ^ (halves[:, 0] >> np.uint64(31))) * FACTORS[0] + halves[:, 1]
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTORS[1]
+    return mixed ^ (mixed >> np.uint64(32))
 
 
 def text_digest(text: bytes | None, ranks: np.ndarray) -> str:
     """The chained filters of a text in base 64; empty for an empty text."""
-    hashes = np.fromiter(dict.fromkeys(map(xxhash.xxh64_intdigest, _features(text or b"", ranks))), np.uint64)
+    if not text:
+        return ""
+    hashes = np.fromiter(dict.fromkeys(h for chunk in _chunks(text) for h in _feature_hashes(chunk, ranks).tolist()), np.uint64)
     out = bytearray()
     for at in range(0, len(hashes), FEATURES_PER_FILTER):
         part, bits = hashes[at:at + FEATURES_PER_FILTER], np.zeros(FILTER_BITS, np.uint8)
-        for i in range(BITS_PER_FEATURE):
-            bits[(part >> np.uint64(11 * i)) % np.uint64(FILTER_BITS)] = 1
+        bits[(part[:, None] >> BIT_SHIFTS) % np.uint64(FILTER_BITS)] = 1
         out += np.packbits(bits).tobytes()
     return base64.b64encode(out).decode()
 
@@ -92,7 +103,7 @@ def rarity_ranks(texts: DataFrame) -> np.ndarray:
     """The rank of each window value by how rare it is over all of ``texts(text)``, the rarest first.
 
     One pass over the corpus; what reaches the driver is a count for each of
-    at most 1,024 values.
+    256 values.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(VALUES, np.int64)

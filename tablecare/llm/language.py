@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
-GRAM = 3
 LATIN, OTHERS = 26, 13
 SYMBOLS = 1 + LATIN + OTHERS  # a gap between words, a to z, and groups of other letters
-GRAMS = SYMBOLS ** GRAM
+GRAMS = SYMBOLS ** 3  # n-grams of three fit 16 bits
 CHUNK = 1 << 20
 SAMPLE_PER_LANGUAGE = 2000
 MIN_SCORE = 0.1
@@ -38,25 +37,23 @@ MIN_CHARS_TO_REJECT = 200
 @lru_cache(maxsize=1)
 def _symbol_table() -> np.ndarray:
     """The symbol of each code point; 0 for what is no letter."""
-    table = np.zeros(0x110000, np.uint8)
+    table = np.zeros(0x110000, np.uint16)
     letters = np.array([c for c in range(len(table)) if chr(c).isalpha()])
     table[letters] = 1 + LATIN + letters % OTHERS
     table[ord("a"):ord("z") + 1] = np.arange(1, LATIN + 1)
     return table
 
 
-def gram_counts(text: str | None) -> np.ndarray:
-    """How often each n-gram of letters and single gaps occurs in the lower-cased text."""
-    counts, carried = np.zeros(GRAMS, np.int64), np.zeros(1, np.uint8)
-    text = text or ""
+def text_grams(text: str | None) -> np.ndarray:
+    """The n-grams of letters and single gaps in the lower-cased text, in order."""
+    parts, carried, text = [], np.zeros(1, np.uint16), text or ""
     for at in range(0, len(text), CHUNK):
         points = np.frombuffer(text[at:at + CHUNK].lower().encode("utf-32-le"), np.uint32)
-        symbols = np.concatenate([carried, _symbol_table()[points], np.zeros(int(at + CHUNK >= len(text)), np.uint8)])
-        symbols = symbols[np.concatenate([[True], (symbols[1:] > 0) | (symbols[:-1] > 0)])].astype(np.int64)
-        grams = sum(symbols[i:len(symbols) - GRAM + 1 + i] * SYMBOLS ** (GRAM - 1 - i) for i in range(GRAM))
-        counts += np.bincount(grams, minlength=GRAMS) if len(symbols) >= GRAM else 0
-        carried = symbols[1 - GRAM:].astype(np.uint8)
-    return counts
+        symbols = np.concatenate([carried, _symbol_table()[points], np.zeros(int(at + CHUNK >= len(text)), np.uint16)])
+        symbols = symbols[np.concatenate([[True], (symbols[1:] > 0) | (symbols[:-1] > 0)])]
+        parts.append(symbols[:-2] * np.uint16(SYMBOLS * SYMBOLS) + symbols[1:-1] * np.uint16(SYMBOLS) + symbols[2:])
+        carried = symbols[-2:]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint16)
 
 
 def _gram_vectors() -> Iterator[np.ndarray]:
@@ -75,11 +72,12 @@ class LanguageModel:
     scores: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        counts = gram_counts(text)
-        used = np.flatnonzero(counts)
-        if not self.languages or not len(used):
+        grams = np.sort(text_grams(text), kind="stable")
+        if not self.languages or not len(grams):
             return UNKNOWN, 0.0
-        cosines = counts[used] @ self.scores[used] / np.sqrt(np.square(counts[used]).sum())
+        firsts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        counts = np.diff(firsts, append=len(grams)).astype(np.float32)
+        cosines = counts @ self.scores[grams[firsts]] / np.sqrt(np.square(counts, dtype=np.float64).sum())
         best = int(cosines.argmax())
         return self.languages[best], float(min(max(cosines[best], 0.0), 1.0))
 
@@ -96,7 +94,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
               .withColumn("n", F.row_number().over(chosen)).filter(F.col("n") <= per_language))
 
     def prototype(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = sum(map(gram_counts, rows["text"])).astype(np.float64).reshape(SYMBOLS, -1)
+        counts = sum(np.bincount(text_grams(t), minlength=GRAMS) for t in rows["text"]).astype(np.float64).reshape(SYMBOLS, -1)
         bundle = sum(part @ vectors for part, vectors in zip(counts, _gram_vectors()))
         return pd.DataFrame({"lang": rows["lang"].iloc[:1], "vector": [bundle / max(np.linalg.norm(bundle), 1.0)]})
 

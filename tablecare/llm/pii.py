@@ -44,9 +44,14 @@ def _iban_mod_97(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data; ``base`` kinds are reported whatever their score."""
+    """A kind of personal data; ``base`` kinds are reported whatever their score.
+
+    ``needs`` is a short pattern without which a text cannot hold a match; it
+    spares most texts the full search.
+    """
 
     name: str
+    needs: str
     pattern: str
     confirmed: Callable[[Column], Column]
     score: float
@@ -55,13 +60,13 @@ class Kind:
 
 
 KINDS = [
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    Kind("email", r"@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda v: F.lit(True), 0.9, "mail|contact|write"),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _ip_parts_fit, 0.6, "ip|host|server|address"),
-    Kind("card", r"[0-9](?:[ -]?+[0-9])++", _card_number, 0.7, "card|credit|debit|visa|pay"),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(8, 15), 0.6, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _iban_mod_97, 0.7, "iban|account|bank|transfer", False),
-    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"),
+    Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _ip_parts_fit, 0.6, "ip|host|server|address"),
+    Kind("card", r"[0-9][ -]?[0-9]", r"[0-9](?:[ -]?+[0-9])++", _card_number, 0.7, "card|credit|debit|visa|pay"),
+    Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(8, 15), 0.6, "phone|tel|call|mobile|fax"),
+    Kind("iban", r"[A-Z][0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _iban_mod_97, 0.7, "iban|account|bank|transfer", False),
+    Kind("ssn", r"[0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"),
          0.3, "ssn|social security", False),
 ]
 
@@ -89,7 +94,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     out, text = docs, F.coalesce("text", F.lit(""))
     for k in KINDS:
         hits, gaps, ends = f"_{k.name}", f"_{k.name}_gaps", f"_{k.name}_ends"
-        out = out.withColumn(hits, F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)))
+        matches = F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0))
+        out = out.withColumn(hits, F.when(text.rlike(k.needs), matches).otherwise(F.array().cast("array<string>")))
         out = out.withColumn(gaps, F.when(F.size(hits) > 0, F.split(text, k.pattern, -1)))
         out = out.withColumn(ends, F.when(F.size(hits) > 0, _lengths(hits, gaps)))
         out = out.withColumn(ends, F.when(F.size(hits) > 0, _running_sum(F.col(ends))))

@@ -7,8 +7,10 @@ directly addressable codes (see ``token_codes``).
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,16 +26,24 @@ from tablecare.session import run_dir
 
 END_OF_DOCUMENT = 0
 SEGMENT_TOKENS = 1 << 20
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 1 << 19
 SCHEMA = ("part int, segment int, first_id long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
           "levels array<struct<chunks:binary,goes_on:binary,ranks:binary>>")
 # A byte-level tokenizer of this family never joins text across these places.
 PIECE_STARTS = re.compile(r"(?<=\S)(?=\s\S)")
 SENTENCE_MARKS = ".,;:!?"
+# Texts with neighbouring white space are not cut at every space.
+LOOSE = re.compile(r"\s\s|\0")
+
+
+def _atoms(piece: str) -> Iterator[str]:
+    for part in PIECE_STARTS.split(piece):
+        word = part.rstrip(SENTENCE_MARKS)
+        yield from (word, part[len(word):]) if len(word) < len(part) and word[-1:].isalnum() else (part,)
 
 
 class TextEncoder:
-    """Token ids of texts, remembering those of frequent pieces.
+    """Token ids of texts, remembering those of pieces seen before.
 
     For byte-level tokenizers that split text before white space, between
     words and punctuation, as GPT-2's do; the result equals encoding the text
@@ -41,18 +51,26 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.piece = lru_cache(CACHED_PIECES)(self._piece)
-
-    def _piece(self, piece: str) -> bytes:
-        word = piece.rstrip(SENTENCE_MARKS)
-        if len(word) < len(piece) and word[-1:].isalnum():
-            return self.piece(word) + self.piece(piece[len(word):])
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        atoms = {piece: list(_atoms(piece)) for piece in pieces}
+        new = list({a for parts in atoms.values() for a in parts if a not in self.known})
+        for atom, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[atom] = array("I", found.ids).tobytes()
+        for piece, parts in atoms.items():
+            self.known[piece] = b"".join([self.known[a] for a in parts])
 
     def ids(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.piece, PIECE_STARTS.split(text))), "<u4")
+        pieces = PIECE_STARTS.split(text) if LOOSE.search(text) else text.replace(" ", "\0 ").split("\0")
+        if new := [p for p in pieces if p not in self.known]:
+            self._learn(set(pieces) if len(self.known) > CACHED_PIECES else set(new))
+        return np.frombuffer(b"".join([self.known[p] for p in pieces]), np.uint32)
 
 
 @lru_cache(maxsize=1)
