@@ -26,7 +26,7 @@ from tablecare.session import run_dir
 
 END_OF_DOCUMENT = 0
 SEGMENT_TOKENS = 1 << 20
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 600_000
 SCHEMA = ("part int, segment int, first_id long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
           "levels array<struct<chunks:binary,goes_on:binary,ranks:binary>>")
 # A byte-level tokenizer of this family never joins text across these places.
@@ -55,22 +55,27 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        atoms = {piece: list(_atoms(piece)) for piece in pieces}
-        new = list({a for parts in atoms.values() for a in parts if a not in self.known})
+        held = {p: self.older[p] for p in pieces if p in self.older}
+        atoms = {p: list(_atoms(p)) for p in pieces if p not in held}
+        new = list({a for parts in atoms.values() for a in parts if a not in self.known and a not in self.older})
         for atom, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[atom] = array("I", found.ids).tobytes()
         for piece, parts in atoms.items():
-            self.known[piece] = b"".join([self.known[a] for a in parts])
+            held[piece] = b"".join([self.known.get(a) or self.older.get(a, b"") for a in parts])
+        self.known |= held
 
     def ids(self, text: str) -> np.ndarray:
+        if len(self.known) > CACHED_PIECES:  # pieces in use come back from the older half, the others go
+            self.older, self.known = self.known, {}
         pieces = PIECE_STARTS.split(text) if LOOSE.search(text) else text.replace(" ", "\0 ").split("\0")
-        if new := [p for p in pieces if p not in self.known]:
-            self._learn(set(pieces) if len(self.known) > CACHED_PIECES else set(new))
-        return np.frombuffer(b"".join([self.known[p] for p in pieces]), np.uint32)
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            self._learn({p for p, ids in zip(pieces, found) if ids is None})
+            found = map(self.known.get, pieces)
+        return np.frombuffer(b"".join(found), np.uint32)
 
 
 @lru_cache(maxsize=1)
