@@ -29,7 +29,7 @@ LATIN, OTHERS = 26, 13
 SYMBOLS = 1 + LATIN + OTHERS  # a gap between words, a to z, and groups of other letters
 GRAMS = SYMBOLS ** 3  # n-grams of three fit 16 bits
 CHUNK = 1 << 20
-SAMPLE_PER_LANGUAGE = 2000
+SAMPLE_PER_LANGUAGE = 1000
 MIN_SCORE = 0.1
 MIN_CHARS_TO_REJECT = 200
 
