@@ -3,9 +3,8 @@
 An update-by-join is a LEFT join plus a match flag, so a matched row takes
 the new values even where they are NULL and unmatched rows are untouched.
 The source side is made unique on the join key first, so rows never
-multiply.  Rows whose key is NULL can match nothing; they skip the join
-(``unionByName``) instead of piling into the one shuffle partition that
-hashes NULL.
+multiply.  Rows whose key is NULL match nothing and stay as they are; where
+many share a partition for that, adaptive execution splits it.
 """
 
 from __future__ import annotations
@@ -29,18 +28,13 @@ def update_from(target: DataFrame, source: DataFrame, target_key: str, source_ke
         F.col(source_key).alias("_k"),
         F.lit(True).alias("_matched"),
         *[F.col(s).alias(f"_v_{t}") for t, s in values.items()])
-    has_key = target.filter(F.col(target_key).isNotNull())
-    no_key = target.filter(F.col(target_key).isNull())
-    joined = has_key.join(src, has_key[target_key] == src["_k"], "left")
+    joined = target.join(src, target[target_key] == src["_k"], "left")
     hit = F.coalesce(F.col("_matched"), F.lit(False))
     new = {t: F.when(hit, F.col(f"_v_{t}").cast(target.schema[t].dataType)).otherwise(F.col(t))
            for t in values}
     if matched_col:
         new[matched_col] = hit
-    joined = joined.withColumns(new).select(*target.columns, *([matched_col] if matched_col else []))
-    if matched_col:
-        no_key = no_key.withColumn(matched_col, F.lit(False))
-    return joined.unionByName(no_key)
+    return joined.withColumns(new).select(*target.columns, *([matched_col] if matched_col else []))
 
 
 def mask_attribute(df: DataFrame, types: DataFrame, type_key: str, name_col: str, name: str,

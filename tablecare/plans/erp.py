@@ -9,7 +9,7 @@ crosswalk identity overrides the labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators import mask
@@ -85,3 +85,54 @@ def deidentify_erp(erp: dict, crosswalk: DataFrame, settings: MaskSettings, fks=
     if settings.lite and "res_company" in erp:
         out["res_company"] = mask.set_values(mask.null_out(erp["res_company"], ["logo_web"]), {"name": company_name})
     return out
+
+
+ACCOUNT_CELLS = {"res_users": ["login", "password", "password_crypt"], "res_partner_address": ["address1", "address2", "address3"],
+                 "mail_alias": ["alias_name"]}
+
+
+def mask_accounts(users: DataFrame, addresses: DataFrame, aliases: DataFrame, crypt_value: str) -> dict[str, DataFrame]:
+    """Label logins, addresses and mail aliases by id and reset every password; other columns stay.
+
+    The login ``admin``, spelt exactly so, and missing logins are kept.
+    Masking the result again changes nothing.
+    """
+    def label(word: str, key: str) -> Column:
+        return F.concat(F.lit(f"{word}-"), F.col(key).cast("string"))
+
+    login = F.when(F.col("login").isNull() | (F.col("login") == "admin"), F.col("login")).otherwise(label("user", "id"))
+    return {
+        "res_users": users.withColumns({"login": login, "password": F.lit(""), "password_crypt": F.lit(crypt_value)}),
+        "res_partner_address": addresses.withColumns({c: label(c, "partner_id") for c in ACCOUNT_CELLS["res_partner_address"]}),
+        "mail_alias": aliases.withColumn("alias_name", label("alias", "id")),
+    }
+
+
+def account_cells(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, id, column_name, value)`` for each cell that account masking covers."""
+    parts = []
+    for name, columns in ACCOUNT_CELLS.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+        parts.append(tables[name].select(F.lit(name).alias("table_name"), "id", cells.alias("cell")).select("table_name", "id", "cell.*"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+SEARCHED_FIELDS = ["title", "uri", "object", "tags"]
+IDENTIFIER_WORD = "[A-Za-z0-9-]+"
+
+
+def identity_leaks(events: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Where events still show a real identifier as a whole word, ignoring ASCII case.
+
+    ``events`` are redacted first and re-delivered copies count once.  Returns
+    ``event_id, field, identifier, category, hits``.  Only a word that is an
+    identifier survives the join, whose right side has one row per identifier.
+    """
+    real = (identifiers.filter(F.trim("identifier").rlike(f"^{IDENTIFIER_WORD}$"))
+            .select(F.upper(F.trim("identifier")).alias("identifier")).distinct())
+    fields = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in SEARCHED_FIELDS]))
+    words = (redact_sale_orders(events.dropDuplicates(["id"])).select(F.col("id").alias("event_id"), "category", fields.alias("f"))
+             .select("event_id", "category", "f.field", F.explode(F.regexp_extract_all("f.value", F.lit(IDENTIFIER_WORD), F.lit(0))).alias("word"))
+             .withColumn("identifier", F.upper("word")))
+    return (words.join(real, "identifier").groupBy("event_id", "field", "identifier", "category")
+            .agg(F.count(F.lit(1)).alias("hits")).select("event_id", "field", "identifier", "category", "hits"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.functions.keyed import keyed_uuid
@@ -39,12 +39,13 @@ class PatientImport:
 
 
 def import_patients(rows: DataFrame, as_of: str, existing_person: DataFrame | None = None,
-                    identifier_type: int = 3, secret: str = "import", order_col: str = "line_no") -> PatientImport:
+                    existing: dict[str, DataFrame] | None = None, identifier_type: int = 3, secret: str = "import", order_col: str = "line_no") -> PatientImport:
     """Split registration rows into EMR rows.
 
     Rows with an empty registration number are rejected; a number repeated
     in the file is imported once, from its first row (``order_col``).  New
-    person ids continue from the current maximum, gap-free in file order.
+    person ids continue from the current maximum, gap-free in file order, and
+    so do the keys of the tables given in ``existing``.
     """
     number = _c("Registration Number")
     empty = number.isNull() | (number == "")
@@ -66,7 +67,13 @@ def import_patients(rows: DataFrame, as_of: str, existing_person: DataFrame | No
         F.when(age.isNull(), F.lit(0)).otherwise(F.lit(1)).alias("birthdate_estimated"),
         F.col("`Address.District`").alias("county_district"),
         F.col("`Address.State`").alias("state_province"))
-    start = next_id(existing_person, "person_id") if existing_person is not None else 1
+    start = next_id(existing_person, "person_id") if existing_person is not None else F.lit(1)
+
+    def own_id(name: str) -> Column:
+        """The primary key of a new row of table ``name``, going on from its largest."""
+        first = next_id(existing[name], f"{name}_id") if existing and name in existing else F.lit(1)
+        return (F.col("person_id") - start + first).cast("long").alias(f"{name}_id")
+
     bucket = F.floor(F.col(order_col) / F.lit(ROWS_PER_BUCKET))
     numbered = assign_ids(patients, [F.col(order_col), F.col("identifier")], bucket, start, id_col="person_id")
     stamp = F.lit(as_of).cast("timestamp_ntz")
@@ -75,16 +82,16 @@ def import_patients(rows: DataFrame, as_of: str, existing_person: DataFrame | No
                              F.lit(None).cast("timestamp_ntz").alias("death_date"), F.lit(0).alias("voided"),
                              F.lit(1).cast("long").alias("creator"), stamp.alias("date_created"),
                              F.lit(None).cast("timestamp_ntz").alias("date_changed"))
-    person_name = numbered.select("person_id", F.lit(1).alias("preferred"), "given_name", "middle_name",
+    person_name = numbered.select(own_id("person_name"), "person_id", F.lit(1).alias("preferred"), "given_name", "middle_name",
                                   "family_name", F.lit(0).alias("voided"), stamp.alias("date_created"),
                                   keyed_uuid(secret, "name", F.col("identifier")).alias("uuid"))
-    identifiers = numbered.select(F.col("person_id").alias("patient_id"), "identifier",
+    identifiers = numbered.select(own_id("patient_identifier"), F.col("person_id").alias("patient_id"), "identifier",
                                   F.lit(identifier_type).cast("long").alias("identifier_type"),
                                   F.lit(1).alias("preferred"), F.lit(1).cast("long").alias("location_id"),
                                   F.lit(1).cast("long").alias("creator"), stamp.alias("date_created"),
                                   F.lit(0).alias("voided"),
                                   keyed_uuid(secret, "identifier", F.col("identifier")).alias("uuid"))
-    address = numbered.select("person_id", F.lit(1).alias("preferred"), F.lit(0).alias("voided"),
+    address = numbered.select(own_id("person_address"), "person_id", F.lit(1).alias("preferred"), F.lit(0).alias("voided"),
                               "county_district", "state_province", stamp.alias("date_created"))
     return PatientImport(patients.select(*IMPORTED_COLUMNS), person, person_name, identifiers, address, rejected)
 

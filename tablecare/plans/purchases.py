@@ -32,10 +32,14 @@ def purchase_rankings(lines: DataFrame, as_of: str = DEFAULT_AS_OF, days: int =
 
 
 def purchase_orders(lines: DataFrame) -> DataFrame:
-    """One row per order: summed amount, its state and the vendor of its first line."""
+    """One row per order: summed amount, its state and the vendor of its first numbered line.
+
+    Among lines that share the first number, the smallest known vendor counts.
+    """
+    first = F.when(F.col("line_no").isNotNull(), F.struct("line_no", F.col("vendor").isNull(), "vendor"))
     return lines.groupBy("order_id").agg(
         F.sum("amount").alias("amount_untaxed"), F.min("state").alias("state"),
-        F.min(F.struct("line_no", "vendor")).getField("vendor").alias("vendor"))
+        F.min(first).getField("vendor").alias("vendor"))
 
 
 def purchase_lists(lines: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 90, n: int = 10) -> DataFrame:

@@ -174,3 +174,16 @@ def remaining_events(spark: SparkSession, root: str) -> DataFrame:
 REMAINING_EVENTS_SQL = """
 SELECT * FROM event_records
 WHERE NOT coalesce(lower(category) IN ('patient', 'encounter'), false) AND NOT coalesce(category = 'product', false)"""
+
+
+def identity_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Real patient identifiers that the redacted change feed still shows."""
+    return erp_plan.identity_leaks(table(spark, root, "event_records"), table(spark, root, "patient_identifier"))
+
+
+IDENTITY_LEAKS_SQL = f"""
+WITH e AS (SELECT DISTINCT id, title, category, uri, object, tags FROM ({REDACTED_EVENTS_SQL})),
+f AS (SELECT id, category, unnest(['title', 'uri', 'object', 'tags']) AS field, unnest([title, uri, object, tags]) AS value FROM e),
+w AS (SELECT id, category, field, upper(unnest(regexp_extract_all(value, '[A-Za-z0-9-]+'))) AS identifier FROM f),
+r AS (SELECT DISTINCT upper(trim(identifier)) AS identifier FROM patient_identifier WHERE regexp_full_match(trim(identifier), '[A-Za-z0-9-]+'))
+SELECT id AS event_id, field, identifier, category, count(*) AS hits FROM w JOIN r USING (identifier) GROUP BY ALL"""

@@ -45,10 +45,16 @@ def purged_erp(spark: SparkSession, root: str) -> DataFrame:
 KEPT_PARTNERS_SQL = "SELECT id, name, ref, customer, supplier, user_ids FROM res_partner WHERE len(user_ids) > 0 OR id = 1"
 
 
-def purge_all(spark: SparkSession, root: str, configured=("emr", "erp")) -> DataFrame:
-    """Purge EMR, then ERP, writing each; report exact row counts before and after per table.
+def purge_all(spark: SparkSession, root: str) -> DataFrame:
+    """Purge EMR, then ERP, and report exact row counts before and after per table."""
+    return purge_databases(spark, root)[0]
 
-    A database not in ``configured`` is skipped (its counts do not change);
+
+def purge_databases(spark: SparkSession, root: str, configured=("emr", "erp")) -> tuple[DataFrame, DataFrame]:
+    """Purge EMR, then ERP, writing each; returns row counts per table and ``(database, status)``.
+
+    The status is also written as table ``purge_status`` beside the purged
+    tables.  A database not in ``configured`` is skipped (its counts do not change);
     a failure in one database is reported in ``status`` and the next still runs.
     """
     before = _read(spark, root, list(dict.fromkeys(EMR_READ + ERP_READ)))
@@ -69,7 +75,8 @@ def purge_all(spark: SparkSession, root: str, configured=("emr", "erp")) -> Data
             status[db] = f"failed: {type(exc).__name__}"
     counts_before = purge_plan.row_counts(spark, before, "rows_before")
     counts_after = purge_plan.row_counts(spark, after, "rows_after")
-    return counts_before.join(counts_after, "table_name")
+    write_tables({"purge_status": spark.createDataFrame(list(status.items()), "database string, status string")}, target)
+    return counts_before.join(counts_after, "table_name"), read_table(spark, target, "purge_status")
 
 
 PURGE_COUNTS_SQL = """

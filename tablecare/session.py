@@ -48,8 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and job outputs.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context).  Only when neither is set, as on a single machine or in tests, a
-    fresh private folder is made and registered as the checkpoint folder.
+    context).  When neither is set, a single machine gets a fresh private folder, which
+    is registered as the checkpoint folder; a cluster must name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -57,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tablecare-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

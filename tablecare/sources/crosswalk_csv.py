@@ -20,7 +20,11 @@ DATE_COLUMNS = {"birthdate", "death_date"}
 NULL_MARK = "\\N"
 
 # One field: a quoted value with doubled inner quotes, or the bare NULL mark.
-_FIELD = r'("(?:[^"]|"")*"|\\N)'
+# Possessive, since a backtracking repeat would use stack for every character.
+_FIELD = r'("(?:[^"]++|"")*+"|\\N)'
+# One record: up to a line feed that no quoted value holds.
+_RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+"|")++'
+RECORDS_PER_FILE = 100_000
 _LINE = "^" + _FIELD + "(," + _FIELD + "){" + str(len(CROSSWALK_COLUMNS) - 1) + "}$"
 
 
@@ -36,8 +40,8 @@ def crosswalk_lines(crosswalk: DataFrame) -> DataFrame:
 
 
 def write_crosswalk(crosswalk: DataFrame, path: str) -> str:
-    """Write the exchange file to ``path`` (a folder of text parts, LF line ends)."""
-    crosswalk_lines(crosswalk).write.mode("overwrite").text(path)
+    """Write the exchange file to ``path`` (a folder of text parts of bounded size, LF line ends)."""
+    crosswalk_lines(crosswalk).write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
     return path
 
 
@@ -58,7 +62,9 @@ def parse_crosswalk_lines(lines: DataFrame) -> DataFrame:
     for i, c in enumerate(CROSSWALK_COLUMNS):
         text = _decode(F.col("f")[i])
         if c in DATE_COLUMNS:
-            text = F.to_date(text, "yyyy-MM-dd")
+            date = F.try_to_date(text, "yyyy-MM-dd")
+            text = F.when(text.isNull() | date.isNotNull(), date).otherwise(
+                F.raise_error(F.concat(F.lit("bad date in crosswalk: "), text)).cast("date"))
         cols.append(text.alias(c))
     return checked.select(*cols)
 
@@ -68,11 +74,16 @@ def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
 
     The whole load is refused, before any row is returned, when a line is
     malformed, a date is invalid, or an ``(old_uuid, old_identifier)`` pair
-    repeats.
+    repeats.  Values may hold line ends, so each file is read whole; files of
+    100,000 records, as written here, keep that small.
     """
-    parsed = parse_crosswalk_lines(spark.read.text(path).withColumnRenamed("value", "line"))
-    repeated = (parsed.groupBy("old_uuid", "old_identifier").count()
-                .filter(F.col("count") > 1).limit(1).collect())
+    records = F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0))
+    lines = spark.read.text(path, wholetext=True).select(F.explode(records).alias("line"))
+    parsed = parse_crosswalk_lines(lines)
+    # Every column is read, so that a bad line or date fails here.
+    counts = parsed.groupBy("old_uuid", "old_identifier").agg(
+        F.count(F.lit(1)).alias("count"), F.max(F.xxhash64(*parsed.columns)).alias("read"))
+    repeated = counts.filter((F.col("count") > 1) | F.col("read").isNull()).limit(1).collect()
     if repeated:
         row = repeated[0]
         raise ValueError(f"crosswalk key repeats: ({row['old_uuid']}, {row['old_identifier']})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,9 @@ def write_tables(tables: Tables, target: str, mode: str = "overwrite") -> dict[s
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:
-    prefix = path.rstrip("/")
-    for f in df.inputFiles():
-        plain = f.split(":", 1)[1] if f.startswith("file:") else f
-        if plain.startswith(prefix) or f.startswith(prefix):
-            return True
-    return False
+    folder = unquote(urlsplit(path).path).rstrip("/")
+    files = {os.path.normpath(unquote(urlsplit(f).path)) for f in df.inputFiles()}
+    return any(f"{f}/".startswith(f"{os.path.normpath(folder)}/") for f in files)
 
 
 def restore_snapshot(spark: SparkSession, snapshot: Tables, target: str) -> DataFrame:

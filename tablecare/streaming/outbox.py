@@ -5,11 +5,8 @@ with timestamps earlier than their neighbours.  The stream drops copies by
 id in Spark's state store, which keeps every seen id (keyed and spread over
 the shuffle partitions), so a copy is dropped however late it comes and no
 late event is lost: there is no watermark to fall behind.  That state grows
-with the number of distinct ids, so the session keeps it in RocksDB.  Where
-copies are known to arrive within a bounded time of the original, a
-``dedup_horizon`` bounds the state instead: ids older than the watermark are
-forgotten.  The parquet sink
-and the checkpoint make the output exactly-once: a stopped stream restarted
+with the number of distinct ids, so the session keeps it in RocksDB.  The
+parquet sink and the checkpoint make the output exactly-once: a stopped stream restarted
 on the same checkpoint neither repeats nor loses events.
 """
 
@@ -18,7 +15,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -37,24 +33,14 @@ def stream_source(path: str) -> str:
     return path
 
 
-def redacted_feed(events: DataFrame, dedup_horizon: str | None = None, event_time: str = "timestamp") -> DataFrame:
-    """The streaming transformation: one row per event id, sale-order payloads redacted.
-
-    With ``dedup_horizon`` (such as ``"7 days"``) a copy is dropped only
-    while the watermark on ``event_time`` is within that horizon of it.
-    """
-    if dedup_horizon is None:
-        return redact_sale_orders(events.dropDuplicates(["id"]))
-    # A watermark needs a zoned timestamp; the session clock is UTC, so the cast is exact.
-    timed = events.withColumn("_event_time", F.col(event_time).cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", dedup_horizon).dropDuplicatesWithinWatermark(["id"])
-    return redact_sale_orders(deduped.drop("_event_time"))
+def redacted_feed(events: DataFrame) -> DataFrame:
+    """The streaming transformation: one row per event id, sale-order payloads redacted."""
+    return redact_sale_orders(events.dropDuplicates(["id"]))
 
 
 def redact_outbox_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          schema: StructType, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, processing_time: str | None = None,
-                         dedup_horizon: str | None = None) -> StreamingQuery:
+                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the redaction stream from parquet files under ``source`` into ``output``.
 
     ``available_now`` processes what has arrived (in batches of
@@ -66,7 +52,7 @@ def redact_outbox_stream(spark: SparkSession, source: str, output: str, checkpoi
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(stream_source(source))
-    writer = (redacted_feed(events, dedup_horizon).writeStream.format("parquet").outputMode("append")
+    writer = (redacted_feed(events).writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -205,7 +205,8 @@ def test_hash_numbering_is_a_permutation(spark):
 def test_crosswalk_file_round_trip_keeps_odd_values(spark, tmp_path):
     # Made-up identities for the test, with quotes, commas, a literal \N, empty text and NULLs.
     rows = [("u1", "u1", "A,1", "N1", 'Jo "Jr"', "", None, dt.date(2000, 2, 29), None, "F"),
-            ("u2", "u2", "\\N", "N2", "Ana", None, "Sá", None, dt.date(2021, 5, 1), None)]
+            ("u2", "u2", "\\N", "N2", "Ana", None, "Sá", None, dt.date(2021, 5, 1), None),
+            ("u3", "u3", "B", "N3", "line\nfeed", "carriage\rreturn\r\n", "x" * 20_000, None, None, "")]
     schema = ("uuid string, old_uuid string, old_identifier string, identifier string, given_name string, "
               "middle_name string, family_name string, birthdate date, death_date date, gender string")
     xw = spark.createDataFrame(rows, schema)
@@ -213,7 +214,7 @@ def test_crosswalk_file_round_trip_keeps_odd_values(spark, tmp_path):
     back = read_crosswalk(spark, path)
     assert sorted(back.collect()) == sorted(xw.collect())
     text = sorted(r[0] for r in spark.read.text(path).collect())
-    assert text[0].startswith('"u1","u1","A,1","N1","Jo ""Jr""","",\\N,"2000-02-29",\\N,"F"')
+    assert next(t for t in text if "u1" in t).startswith('"u1","u1","A,1","N1","Jo ""Jr""","",\\N,"2000-02-29",\\N,"F"')
 
 
 def test_crosswalk_reader_refuses_repeated_keys_and_bad_lines(spark, tmp_path):
@@ -225,7 +226,41 @@ def test_crosswalk_reader_refuses_repeated_keys_and_bad_lines(spark, tmp_path):
     (tmp_path / "bad").mkdir()
     (tmp_path / "bad" / "part.txt").write_text('"u1","u1","A"\n')
     with pytest.raises(Exception):
-        read_crosswalk(spark, str(tmp_path / "bad")).collect()
+        read_crosswalk(spark, str(tmp_path / "bad"))
+    (tmp_path / "date").mkdir()
+    (tmp_path / "date" / "part.txt").write_text(good.replace("2000-01-01", "2000-13-45") + "\n")
+    with pytest.raises(Exception, match="date"):
+        read_crosswalk(spark, str(tmp_path / "date"))
+
+
+def test_restoring_a_table_from_its_own_target_is_refused(spark, tmp_path):
+    from tablecare.sources.tables import read_table, restore_snapshot, write_tables
+    target = str(tmp_path / "db")
+    write_tables({"a": spark.range(3), "b": spark.range(4)}, target)
+    with pytest.raises(ValueError):
+        restore_snapshot(spark, {"b": spark.range(1), "a": read_table(spark, target, "a")}, target)
+    assert (read_table(spark, target, "a").count(), read_table(spark, target, "b").count()) == (3, 4)
+
+
+def test_first_line_vendor_skips_lines_without_a_number(spark):
+    from tablecare.plans.purchases import purchase_orders
+    rows = [(1, None, 5), (1, 2, None), (1, 2, 8), (1, 2, 7), (1, 3, 1), (2, None, 4)]
+    lines = spark.createDataFrame(rows, "order_id long, line_no int, vendor long").withColumns(
+        {"amount": F.lit(1.0), "state": F.lit("done")})
+    assert {r["order_id"]: r["vendor"] for r in purchase_orders(lines).collect()} == {1: 7, 2: None}
+
+
+def test_purge_reports_failed_and_skipped_databases(spark, data_dir, monkeypatch):
+    import os
+    from tablecare.queries import purge
+    root = os.path.join(data_dir, "sf0.001")
+
+    def broken(tables):
+        raise OSError("no connection")
+    monkeypatch.setattr(purge.purge_plan, "purge_emr", broken)
+    counts, status = purge.purge_databases(spark, root, configured=("emr",))
+    assert {r["database"]: r["status"] for r in status.collect()} == {"emr": "failed: OSError", "erp": "skipped"}
+    assert all(r["rows_before"] == r["rows_after"] for r in counts.collect())
 
 
 def test_range_outcomes_and_cleaning(spark):
@@ -293,9 +328,9 @@ def test_seeding_twice_adds_nothing_and_unknown_logins_get_no_roles(spark):
     assert {r["rows_added"] for r in again.collect()} == {0}
 
 
-def test_stream_with_dedup_horizon_publishes_each_event_once(spark, tmp_path):
+def test_stream_publishes_each_event_once_however_late(spark, tmp_path):
     from tablecare.streaming.outbox import redact_outbox_stream
-    # made-up outbox events: id 1 is delivered twice, id 2 once
+    # made-up outbox events: id 1 is delivered twice, id 2 once, id 3 comes in a later file with an old timestamp
     rows = [(1, "u1", "t", "sale_order", dt.datetime(2026, 1, 1, 10), "/o/1", '{"customerId": "C-9"}', None),
             (1, "u1", "t", "sale_order", dt.datetime(2026, 1, 1, 10), "/o/1", '{"customerId": "C-9"}', None),
             (2, "u2", "t", "patient", dt.datetime(2026, 1, 1, 11), "/p/2", '{"customerId": "C-8"}', None)]
@@ -304,11 +339,14 @@ def test_stream_with_dedup_horizon_publishes_each_event_once(spark, tmp_path):
     src = str(tmp_path / "feed")
     spark.createDataFrame(rows, schema).write.parquet(src)
     q = redact_outbox_stream(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"),
-                             spark.read.parquet(src).schema, dedup_horizon="1 day")
+                             spark.read.parquet(src).schema)
     q.awaitTermination()
+    late = [(3, "u3", "t", "patient", dt.datetime(2020, 1, 1), "/p/3", "x", None), rows[0]]
+    spark.createDataFrame(late, schema).write.mode("append").parquet(src)
+    redact_outbox_stream(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), spark.read.parquet(src).schema).awaitTermination()
     out = {r["id"]: r["object"] for r in spark.read.parquet(str(tmp_path / "out")).collect()}
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
-    assert out == {1: '{"customerId": "XXX123456"}', 2: '{"customerId": "C-8"}'}
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    assert out == {1: '{"customerId": "XXX123456"}', 2: '{"customerId": "C-8"}', 3: "x"}
 
 
 def test_top_customers_without_confirmed_sales_is_empty(spark, data_dir):

@@ -5,9 +5,11 @@ import os
 import pytest
 
 from compare import compare, duck
-from tablecare.queries import emr, erp, invoices, loads, outbox, purge, sales
+from tablecare.queries import emr, erp, invoices, loads, outbox, purchases, purge, sales
 
 CASES = {
+    "purchase_rankings_filtered": (purchases.purchase_rankings_filtered, purchases.PURCHASE_RANKINGS_FILTERED_SQL),
+    "identity_leaks": (erp.identity_leaks, erp.IDENTITY_LEAKS_SQL),
     "name_pool": (emr.name_pool, emr.NAME_POOL_SQL),
     "substituted_names": (emr.substituted_names, emr.SUBSTITUTED_NAMES_SQL),
     "lite_names": (emr.lite_names, emr.LITE_NAMES_SQL),
