@@ -26,14 +26,14 @@ from tablecare.session import run_dir
 
 END_OF_DOCUMENT = 0
 SEGMENT_TOKENS = 1 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_000_000
 SCHEMA = ("part int, segment int, first_id long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
           "levels array<struct<chunks:binary,goes_on:binary,ranks:binary>>")
 # A byte-level tokenizer of this family never joins text across these places.
 PIECE_STARTS = re.compile(r"(?<=\S)(?=\s\S)")
 SENTENCE_MARKS = ".,;:!?"
 # Texts with neighbouring white space are not cut at every space.
-LOOSE = re.compile(r"\s\s|\0")
+LOOSE = re.compile(r"\s\s")
 
 
 def _atoms(piece: str) -> Iterator[str]:
@@ -60,9 +60,16 @@ class TextEncoder:
     def _learn(self, pieces: set[str]) -> None:
         held = {p: self.older[p] for p in pieces if p in self.older}
         atoms = {p: list(_atoms(p)) for p in pieces if p not in held}
-        new = list({a for parts in atoms.values() for a in parts if a not in self.known and a not in self.older})
-        for atom, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[atom] = array("I", found.ids).tobytes()
+        new = {a for parts in atoms.values() for a in parts if a not in self.known and a not in self.older}
+        # Words after a space are encoded in one go, as the tokenizer keeps them apart and numbers them.
+        words = [a for a in new if a[:1] == " " and a[1:].isalpha()]
+        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        ids = [array("I") for _ in words]
+        for word, token in zip(found.word_ids, found.ids):
+            ids[word].append(token)
+        self.known |= {word: tokens.tobytes() for word, tokens in zip(words, ids)}
+        for atom in new.difference(words):
+            self.known[atom] = array("I", self.tokenizer.encode(atom, add_special_tokens=False).ids).tobytes()
         for piece, parts in atoms.items():
             held[piece] = b"".join([self.known.get(a) or self.older.get(a, b"") for a in parts])
         self.known |= held
@@ -70,7 +77,7 @@ class TextEncoder:
     def ids(self, text: str) -> np.ndarray:
         if len(self.known) > CACHED_PIECES:  # pieces in use come back from the older half, the others go
             self.older, self.known = self.known, {}
-        pieces = PIECE_STARTS.split(text) if LOOSE.search(text) else text.replace(" ", "\0 ").split("\0")
+        pieces = PIECE_STARTS.split(text) if "\0" in text or LOOSE.search(text) else text.replace(" ", "\0 ").split("\0")
         found = list(map(self.known.get, pieces))
         if None in found:
             self._learn({p for p, ids in zip(pieces, found) if ids is None})
