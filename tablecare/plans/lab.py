@@ -14,8 +14,10 @@ from tablecare.operators import mask
 from tablecare.operators.link import (
     crosswalk_by_uuid,
     mask_attribute,
+    preferred_names,
     rename_linked_logins,
     rename_orphans,
+    smallest_per_key,
     update_from,
 )
 from tablecare.operators.purge import truncate
@@ -43,17 +45,28 @@ PATIENT_VIEW_COLUMNS = {
 }
 
 
+def identifiers_by_uuid(person: DataFrame, names: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """``(old_uuid, identifier)``: the new identifier of each patient who has a preferred, unvoided name.
+
+    Of several patients with one uuid, the smallest person id counts.
+    """
+    named = person.select("person_id", "uuid").join(preferred_names(names), "person_id", "left_semi")
+    numbered = named.join(new_ids.select(F.col("patient_id").alias("person_id"), "identifier"), "person_id")
+    return smallest_per_key(numbered, "uuid", "person_id", ["identifier"]).withColumnRenamed("uuid", "old_uuid")
+
+
 def propagate_identifier(identity: DataFrame, patient: DataFrame, types: DataFrame,
-                         crosswalk: DataFrame, identity_type: str = "ST") -> DataFrame:
-    """Give identities of the main type the new identifier, through the patient's UUID."""
-    st = types.filter(F.col("identity_type") == identity_type).select(F.col("id").alias("identity_type_id"))
-    owners = (patient.select(F.col("id").alias("patient_id"), "uuid")
-              .join(crosswalk_by_uuid(crosswalk).select(F.col("old_uuid").alias("uuid"), "identifier"), "uuid")
-              .select("patient_id", F.col("identifier").alias("_new")))
-    keyed = identity.join(st.withColumn("_is_main", F.lit(True)), "identity_type_id", "left")
-    keyed = keyed.join(owners, "patient_id", "left")
-    hit = F.coalesce(F.col("_is_main"), F.lit(False)) & F.col("_new").isNotNull()
-    return keyed.withColumn("identity_data", F.when(hit, F.col("_new")).otherwise(F.col("identity_data"))).select(*identity.columns)
+                         identifiers: DataFrame, identity_type: str = "ST") -> DataFrame:
+    """Give identities of the main type the new identifier, through the patient's UUID.
+
+    ``identifiers(old_uuid, identifier)`` has one row per uuid.
+    """
+    owners = (patient.select(F.col("id").alias("_patient"), F.col("uuid").alias("old_uuid"))
+              .join(identifiers.select("old_uuid", "identifier"), "old_uuid")
+              .groupBy("_patient").agg(F.min("identifier").alias("_new")))
+    keyed = identity.join(owners, F.col("patient_id") == F.col("_patient"), "left")
+    return mask_attribute(keyed, types, "identity_type_id", "identity_type", identity_type,
+                          {"identity_data": F.col("_new")}, where=F.col("_new").isNotNull(), types_key="id").select(*identity.columns)
 
 
 def propagate_names(person: DataFrame, patient: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -99,6 +112,21 @@ def mask_lab_relatives(identity: DataFrame, types: DataFrame) -> DataFrame:
                           {"identity_data": label}, types_key="id")
 
 
+def mask_contacts(patient: DataFrame, identity: DataFrame, identity_types: DataFrame, address: DataFrame,
+                  address_parts: DataFrame, identifiers: DataFrame) -> dict:
+    """Mask hospital numbers, relatives and street lines, and list the patients unknown to the medical records.
+
+    ``identifiers(old_uuid, identifier)`` are the new ones of the
+    medical-record copy; a patient it does not have keeps its number, and is
+    listed in ``patients_without_twin`` for someone to look at.
+    """
+    relatives = mask_lab_relatives(identity, identity_types)
+    known = identifiers.select(F.col("old_uuid").alias("uuid"))
+    return {"lab_identity": propagate_identifier(relatives, patient, identity_types, identifiers),
+            "lab_address": mask_lab_addresses(address, address_parts),
+            "patients_without_twin": patient.join(known, "uuid", "left_anti").select(*patient.columns)}
+
+
 def deidentify_lab(lab: dict, crosswalk: DataFrame, settings: MaskSettings) -> dict:
     """Mask a LAB copy with the crosswalk of the same run; tables it lacks are skipped."""
     out = truncate(dict(lab), LAB_UNUSED_TABLES)
@@ -107,7 +135,7 @@ def deidentify_lab(lab: dict, crosswalk: DataFrame, settings: MaskSettings) -> d
     if "patient_identity" in lab and "patient_identity_type" in lab:
         ident = mask_lab_relatives(lab["patient_identity"], lab["patient_identity_type"])
         if "patient" in lab:
-            ident = propagate_identifier(ident, lab["patient"], lab["patient_identity_type"], crosswalk)
+            ident = propagate_identifier(ident, lab["patient"], lab["patient_identity_type"], crosswalk_by_uuid(crosswalk))
         out["patient_identity"] = ident
     if "login_user" in lab and "system_user" in lab:
         out["login_user"], out["system_user"] = mask_lab_logins(lab["login_user"], lab["system_user"],

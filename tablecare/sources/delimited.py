@@ -4,28 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tablecare.session import materialize
 
 RANGE_FIELDS = ["concept_uuid", "gender", "min_age", "max_age",
                 "normal_low", "normal_high", "valid_low", "valid_high"]
+# Quotes inside a quoted field are doubled; outer spaces belong to the value.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """Result-range lines as text, by position, with their file and line number.
+def read_ranges(spark: SparkSession, path: str, named_folders: bool = False) -> DataFrame:
+    """Result-range rows as text, by position, with ``source_file`` and ``line_no``.
 
-    The first data line is line 2 (after the header).  Line numbers come from
-    the position in each file, so the reader runs with one task per file
-    (``wholeFile``-free: text reader, split off) and numbers lines in order.
+    Rows count from 2, the header being 1.  ``source_file`` is the file's name;
+    with ``named_folders`` each file lies in a folder ``source_file=NAME``
+    instead, as Spark writes them.  Quoted fields may hold line breaks, so a
+    file is read by one task, row by row.  Its rows then have consecutive ids,
+    and a row's number is its distance to the file's first: nothing is sorted.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in RANGE_FIELDS])
-    raw = (spark.read.option("header", "true").option("quote", "\"")
-           .schema(schema).csv(path)
-           .withColumn("source_file", F.input_file_name()))
-    ordered = raw.withColumn("_pos", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    return (ordered.withColumn("line_no", (F.row_number().over(w) + 1).cast("long"))
-            .select("source_file", "line_no", *RANGE_FIELDS))
+    fields = ", ".join(f"{c} string" for c in RANGE_FIELDS)
+    rows = spark.read.csv(path, schema=f"{fields}, source_file string" if named_folders else fields, multiLine=True, **CSV_FORMAT)
+    name = F.col("source_file") if named_folders else F.col("_metadata.file_name")
+    placed = materialize(rows.select(name.alias("source_file"), F.col("_metadata.file_path").alias("_file"),
+                                     F.monotonically_increasing_id().alias("_at"), *RANGE_FIELDS), "range-rows")
+    first = placed.groupBy("_file").agg(F.min("_at").alias("_first"))
+    return placed.join(first, "_file").select("source_file", (F.col("_at") - F.col("_first") + 2).alias("line_no"), *RANGE_FIELDS)
 
 
 def read_keys(spark: SparkSession, path: str) -> DataFrame:

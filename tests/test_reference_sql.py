@@ -5,10 +5,13 @@ import os
 import pytest
 
 from compare import compare, duck
-from tablecare.queries import emr, erp, invoices, loads, outbox, purchases, purge, sales
+from tablecare.queries import emr, erp, integrity, invoices, loads, outbox, purchases, purge, sales
 
 CASES = {
     "purchase_rankings_filtered": (purchases.purchase_rankings_filtered, purchases.PURCHASE_RANKINGS_FILTERED_SQL),
+    "orphan_rows": (integrity.orphan_rows, integrity.ORPHAN_ROWS_SQL),
+    "emptied_tables": (integrity.emptied_tables, integrity.EMPTIED_TABLES_SQL),
+    "recognisable_patients": (integrity.recognisable_patients, integrity.RECOGNISABLE_PATIENTS_SQL),
     "identity_leaks": (erp.identity_leaks, erp.IDENTITY_LEAKS_SQL),
     "name_pool": (emr.name_pool, emr.NAME_POOL_SQL),
     "substituted_names": (emr.substituted_names, emr.SUBSTITUTED_NAMES_SQL),
