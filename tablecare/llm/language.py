@@ -30,6 +30,7 @@ SYMBOLS = 1 + LATIN + OTHERS  # a gap between words, a to z, and groups of other
 GRAMS = SYMBOLS ** 3  # n-grams of three fit 16 bits
 CHUNK = 1 << 20
 SAMPLE_PER_LANGUAGE = 1000
+SPARE = 4
 MIN_SCORE = 0.1
 MIN_CHARS_TO_REJECT = 200
 
@@ -88,9 +89,17 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     At most ``per_language`` documents of each language are used, chosen by a
     hash of their ids; rows without language or text are left out.  Of no rows
     comes a model that calls every text unknown.
+
+    Rows are ranked by that hash.  Only hashes low enough to hold a few times
+    the sample are looked at, so what is shuffled does not grow with the table.
     """
+    place = F.xxhash64("doc_id")
+    # One small row per language, of which the model itself holds a whole prototype.
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"), F.min(place).alias("_least"))
+    highest = F.lit(-2.0 ** 63) + F.lit(2.0 ** 64) * SPARE * per_language / F.col("_rows")
+    low = labelled.join(F.broadcast(sizes), "lang").filter((place.cast("double") <= highest) | (place == F.col("_least")))
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    sample = (labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    sample = (low.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
               .withColumn("n", F.row_number().over(chosen)).filter(F.col("n") <= per_language))
 
     def prototype(rows: pd.DataFrame) -> pd.DataFrame:
