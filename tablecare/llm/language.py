@@ -30,6 +30,7 @@ SYMBOLS = 1 + LATIN + OTHERS  # a gap between words, a to z, and groups of other
 GRAMS = SYMBOLS ** 3  # n-grams of three fit 16 bits
 CHUNK = 1 << 20
 SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_PARTS = 8  # tasks that bundle one language's sample
 SPARE = 4
 MIN_SCORE = 0.1
 MIN_CHARS_TO_REJECT = 200
@@ -102,17 +103,22 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     sample = (low.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
               .withColumn("n", F.row_number().over(chosen)).filter(F.col("n") <= per_language))
 
-    def prototype(rows: pd.DataFrame) -> pd.DataFrame:
+    def bundle(rows: pd.DataFrame) -> pd.DataFrame:
         counts = sum(np.bincount(text_grams(t), minlength=GRAMS) for t in rows["text"]).astype(np.float64).reshape(SYMBOLS, -1)
-        bundle = sum(part @ vectors for part, vectors in zip(counts, _gram_vectors()))
-        return pd.DataFrame({"lang": rows["lang"].iloc[:1], "vector": [bundle / max(np.linalg.norm(bundle), 1.0)]})
+        return pd.DataFrame({"lang": rows["lang"].iloc[:1], "vector": [sum(part @ vectors for part, vectors in zip(counts, _gram_vectors()))]})
 
-    rows = sorted(sample.select("lang", "text").groupBy("lang").applyInPandas(prototype, "lang string, vector array<double>").collect())
-    if not rows:
+    # Bundles hold whole numbers, so they add up to the same prototype however the sample is split.
+    parts = (sample.select("lang", "text", (F.col("n") % SAMPLE_PARTS).alias("part")).groupBy("lang", "part")
+             .applyInPandas(bundle, "lang string, vector array<double>").collect())
+    languages = sorted({p["lang"] for p in parts})
+    if not languages:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32))
-    prototypes = np.array([r["vector"] for r in rows], np.float32).T
+    bundles = np.zeros((len(languages), DIMENSIONS))
+    for p in parts:
+        bundles[languages.index(p["lang"])] += p["vector"]
+    prototypes = (bundles / np.maximum(np.linalg.norm(bundles, axis=1, keepdims=True), 1.0)).T.astype(np.float32)
     scores = np.concatenate([vectors @ prototypes for vectors in _gram_vectors()]) / np.sqrt(DIMENSIONS)
-    return LanguageModel([r["lang"] for r in rows], scores)
+    return LanguageModel(languages, scores)
 
 
 def predicted(text: Column, model: LanguageModel) -> Column:
