@@ -30,7 +30,7 @@ SYMBOLS = 1 + LATIN + OTHERS  # a gap between words, a to z, and groups of other
 GRAMS = SYMBOLS ** 3  # n-grams of three fit 16 bits
 CHUNK = 1 << 20
 SAMPLE_PER_LANGUAGE = 1000
-SAMPLE_PARTS = 8  # tasks that bundle one language's sample
+SAMPLE_PARTS = 8  # one language's sample is bundled in as many groups, so that few texts are held at once
 SPARE = 4
 MIN_SCORE = 0.1
 MIN_CHARS_TO_REJECT = 200
