@@ -49,17 +49,6 @@ def build_pool(df: DataFrame, cols=("given_name", "middle_name", "family_name"))
     return number_by_hash(names, F.col("name_key"), id_col="rid").select("rid", "name")
 
 
-def summarise(df: DataFrame, by, measures: dict[str, Column], drop_null: bool = True) -> DataFrame:
-    """Measures by one dimension (sum, count, distinct count...)."""
-    src = df.filter(F.col(by).isNotNull()) if drop_null else df
-    return src.groupBy(by).agg(*[m.alias(name) for name, m in measures.items()])
-
-
-def totals(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    """One row of whole-table figures."""
-    return df.agg(*[m.alias(name) for name, m in measures.items()])
-
-
 def totals_by_status(df: DataFrame, status: str, values, order_key: str, amount: str,
                      combined: dict[str, list] | None = None) -> DataFrame:
     """One row: distinct orders and amount per listed state, plus combined states.
@@ -119,11 +108,6 @@ def compare_periods(figures: DataFrame, order=None) -> DataFrame:
             .withColumn("change_pct", change_pct(F.col("current"), F.col("previous"))))
 
 
-def average_per(amount: Column, count: Column) -> Column:
-    """Amount per order or invoice; NULL when there are none."""
-    return F.try_divide(amount, count)
-
-
 def account_balances(lines: DataFrame, accounts: DataFrame, year: int,
                      receivable: str = "asset_receivable", income: str = "income",
                      direct_cost: str = "expense_direct_cost") -> DataFrame:

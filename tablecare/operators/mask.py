@@ -142,13 +142,6 @@ def shift_days(value: Column, days: Column, kind: str) -> Column:
     return F.timestamp_add("DAY", days.cast("int"), value)
 
 
-def jitter_date(df: DataFrame, col: str, secret: str, tag: str, key, lo: int, hi: int) -> DataFrame:
-    """Move a non-NULL date by a whole number of days drawn from ``lo`` to ``hi``."""
-    kind = "date" if df.schema[col].dataType.typeName() == "date" else "timestamp"
-    d = draw_whole(secret, tag, key, lo, hi)
-    return df.withColumn(col, shift_days(F.col(col), d, kind))
-
-
 # Age bands for birth dates: (smallest age in days, largest shift back in days),
 # checked in order.  Older than 5,475 days: 182; 1,825 to 5,475: 91; younger: 30.
 BIRTHDATE_BANDS = ((5476, 182), (1825, 91), (None, 30))
@@ -203,6 +196,9 @@ def substitute_names(df: DataFrame, cols, key: str, pool: DataFrame, secret: str
     return out.drop(*[f"_rid_{c}" for c in cols], *[f"_name_{c}" for c in cols if f"_name_{c}" in out.columns])
 
 
+PREFIX_COPIES = 64
+
+
 def regenerate_identifiers(patients: DataFrame, prefixes, secret: str, id_type=3,
                            location_id: int = 1, creator: int = 1,
                            date_created: str = "2008-01-01 00:00:00",
@@ -211,14 +207,20 @@ def regenerate_identifiers(patients: DataFrame, prefixes, secret: str, id_type=3
 
     ``prefixes`` is a list of strings or a DataFrame with ``prefix`` (one
     distinct value per row).  ``id_type`` is an id or a scalar column.
+
+    There may be a handful of prefixes for any number of patients, so each
+    prefix row is repeated ``PREFIX_COPIES`` times and patients spread over the
+    copies; which prefix a patient draws does not depend on that.
     """
     keys = patients.select(key).distinct()
     if isinstance(prefixes, DataFrame):
         from tablecare.operators.numbering import number_by_hash
         numbered = number_by_hash(prefixes.select("prefix"), F.col("prefix"), id_col="_pid")
         n = numbered.select(F.count(F.lit(1))).scalar()
-        drawn = keys.withColumn("_pid", draw_index(secret, tag, F.col(key), n))
-        with_prefix = drawn.join(numbered, "_pid", "left").drop("_pid")
+        drawn = keys.withColumns({"_pid": draw_index(secret, tag, F.col(key), n),
+                                  "_copy": F.pmod(F.xxhash64(key), F.lit(PREFIX_COPIES)).cast("int")})
+        copies = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(PREFIX_COPIES - 1))))
+        with_prefix = drawn.join(copies, ["_pid", "_copy"], "left").drop("_pid", "_copy")
     else:
         options = sorted(set(prefixes))
         arr = F.array(*[F.lit(p) for p in options])

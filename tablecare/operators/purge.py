@@ -77,9 +77,3 @@ def delete_like(df: DataFrame, col: str, patterns) -> DataFrame:
     """Drop rows whose column matches any SQL LIKE pattern; NULLs stay."""
     hit = reduce(lambda a, b: a | b, [F.col(col).like(p) for p in patterns])
     return df.filter(~F.coalesce(hit, F.lit(False)))
-
-
-def delete_attribute(df: DataFrame, types: DataFrame, names, type_key: str = "person_attribute_type_id") -> DataFrame:
-    """Drop attribute rows whose type has one of the given names (an anti join)."""
-    drop = types.filter(F.col("name").isin(list(names))).select(type_key)
-    return df.join(drop, type_key, "left_anti")

@@ -1,4 +1,4 @@
-"""Rankings and lists: top groups per dimension, top rows, shares, random picks.
+"""Rankings and lists: top groups per dimension, top rows and shares.
 
 Top-N per dimension is a ``row_number`` window filtered to ``rank <= n``;
 Spark plans it with a partial ``WindowGroupLimit`` before the shuffle, so each
@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecare.functions.keyed import draw_index
-
 
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -80,14 +78,3 @@ def share_of_total(grouped: DataFrame, measure: str, by: str | None = None, shar
             .withColumn(share_col, F.when(F.col("_total") != 0,
                                           F.col(measure).cast("double") / F.col("_total").cast("double")))
             .drop("_total"))
-
-
-def pick_random(df: DataFrame, pool: DataFrame, key: str, secret: str, tag: str,
-                index_col: str = "rid") -> DataFrame:
-    """Attach one pool row to each input row, drawn uniformly by the row key.
-
-    Stands in for ``ORDER BY rand() LIMIT 1`` per row: a keyed draw of a pool
-    position joined on the pool's gap-free index.
-    """
-    n = pool.select(F.count(F.lit(1))).scalar()
-    return df.withColumn(index_col, draw_index(secret, tag, F.col(key), n)).join(pool, index_col, "left")

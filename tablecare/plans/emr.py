@@ -105,12 +105,6 @@ def new_identifiers(identifiers: DataFrame, settings: MaskSettings, types: DataF
     return mask.regenerate_identifiers(identifiers, prefixes, settings.secret, id_type=id_type)
 
 
-def attribute_type_ids(types: DataFrame | None, names) -> list | DataFrame:
-    if types is None:
-        return [ATTRIBUTE_TYPE_IDS[n] for n in names]
-    return types.filter(F.col("name").isin(list(names))).select("person_attribute_type_id")
-
-
 def mask_attributes(attrs: DataFrame, settings: MaskSettings, types: DataFrame | None = None) -> DataFrame:
     """Label relatives, draw new contact numbers, drop the local-script names."""
     if types is None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecare.operators.filters import filter_related, late_receipts
 from tablecare.operators.ranking import rank_within, stack_dimensions
+from tablecare.session import materialize
 
 
 def stock_on_hand(quants: DataFrame, locations: DataFrame, n: int = 10, lot_n: int = 9) -> DataFrame:
@@ -14,20 +15,21 @@ def stock_on_hand(quants: DataFrame, locations: DataFrame, n: int = 10, lot_n: i
 
     Rankings: ``location`` (top ``n``), ``lot`` (non-NULL lots, top
     ``lot_n``), ``product`` (top ``n``), and ``location_total`` (every
-    internal location).  Locations are filtered through their usage with a
+    internal location, without a rank, as no task should sort them all).
+    Groups are summed once and stored for the rankings to read.  Locations are filtered through their usage with a
     semi join, so quants never repeat.
     """
     internal = filter_related(quants, "location_id", locations, "location_id", F.col("usage") == "internal")
     stacked = stack_dimensions(internal, {"location": "location_id", "lot": "lot_id", "product": "product_id"},
                                "long", keep=["quantity", "reserved_quantity"])
-    grouped = (stacked.filter(F.col("group_key").isNotNull()).groupBy("dimension", "group_key")
-               .agg(F.sum("quantity").alias("quantity"), F.sum("reserved_quantity").alias("reserved_quantity")))
-    totals = grouped.filter(F.col("dimension") == "location").withColumn("dimension", F.lit("location_total"))
+    grouped = materialize(stacked.filter(F.col("group_key").isNotNull()).groupBy("dimension", "group_key")
+                          .agg(F.sum("quantity").alias("quantity"), F.sum("reserved_quantity").alias("reserved_quantity")), "stock")
+    totals = (grouped.filter(F.col("dimension") == "location")
+              .withColumns({"dimension": F.lit("location_total"), "rank": F.lit(None).cast("int")}))
     order = [F.col("quantity").desc(), F.col("group_key").asc()]
     top = rank_within(grouped.filter(F.col("dimension") != "lot"), "dimension", order, n)
     lots = rank_within(grouped.filter(F.col("dimension") == "lot"), "dimension", order, lot_n)
-    every = rank_within(totals, "dimension", order, None)
-    return (top.unionByName(lots).unionByName(every)
+    return (top.unionByName(lots).unionByName(totals)
             .select(F.col("dimension").alias("ranking"), "rank", F.col("group_key").alias("group_id"),
                     "quantity", "reserved_quantity"))
 
