@@ -3,9 +3,11 @@
 Both sides are turned into templates: numbers, names (capitalised words inside
 a sentence) and units after a number become typed slots, other words are lower
 case.  Windows of template words are hash-joined, and matches are grouped by
-alignment, that is, by how far apart the two texts stand.  An alignment counts
-if it covers enough of the question and its slots are consistent: each value
-in the question answers to one value in the document, and the other way round.
+alignment, that is, by how far apart the two texts stand.  Alignments that
+differ by a few words are joined, since a word added or left out shifts the
+rest of a copy.  Together they must cover enough of the question, and their
+slots must be consistent: each value in the question answers to one value in
+the document, and the other way round.
 """
 
 from __future__ import annotations
@@ -13,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecare.session import materialize
 
 WINDOW = 8
 MIN_SHARE = 0.5
+MAX_DRIFT = 8  # words that a copy may gain or lose in all
 MIN_WORDS_IN_WINDOW = 4  # words that are not slots
 ROWS_PER_BROADCAST = 200_000  # about 30 MB
 
@@ -107,6 +110,25 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return full.filter(F.size(F.filter("item_values", lambda w: _slot(w).isNull())) >= MIN_WORDS_IN_WINDOW).distinct()
 
 
+def _covered(places: Column, reach: int) -> Column:
+    """The number of windows at ``places``, with those between two that are at most ``reach`` apart."""
+    def step(seen: Column, place: Column) -> Column:
+        gap = place - seen["last"]
+        return F.struct(place.alias("last"), (seen["n"] + F.when(gap <= reach, gap).otherwise(1)).alias("n"))
+    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0).alias("n"))
+    return F.aggregate(F.array_sort(F.array_distinct(places)), start, step, lambda seen: seen["n"])
+
+
+def _share(matched: Column) -> Column:
+    """The part of the item's windows whose words were all found.
+
+    The document must hold as many windows, or one short passage would answer
+    for every repeat of it in the item.
+    """
+    in_document = F.transform(matched, lambda m: m["item_pos"] + m["shift"])
+    return F.least(_covered(matched["item_pos"], WINDOW), _covered(in_document, WINDOW + MAX_DRIFT)) / F.col("item_windows")
+
+
 def _same_row(version: Column) -> Column:
     return F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version"))
 
@@ -114,8 +136,8 @@ def _same_row(version: Column) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``(doc_id, version, item_id, share, changed_slots)`` for each benchmark item found in a document.
 
-    ``share`` is the part of the item's windows that the best alignment
-    covers, ``changed_slots`` how many of its slot values differ from the
+    ``share`` is the part of the item's windows that the best alignments
+    cover together, ``changed_slots`` how many of its slot values differ from the
     item's.  ``version`` hashes the text and tells rows that share an id (or
     have none) apart.  Null and empty texts hold no leak; repeated rows give
     one result; an empty benchmark gives none.
@@ -134,9 +156,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         "doc_id", "version", "item_id", "item_windows", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift"),
         F.arrays_zip("item_values", "doc_values").alias("values")))
     slots = F.filter("values", lambda v: _slot(v["item_values"]).isNotNull())
-    aligned = (hits.withColumn("values", slots).groupBy("doc_id", "version", "item_id", "shift")
-               .agg((F.count_distinct("item_pos") / F.max("item_windows")).alias("share"),
-                    F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
+    near = Window.partitionBy("doc_id", "version", "item_id").orderBy("shift").rangeBetween(0, MAX_DRIFT)
+    aligned = (hits.groupBy("doc_id", "version", "item_id", "shift")
+               .agg(F.max("item_windows").alias("item_windows"), F.collect_set(F.struct("item_pos", "shift", slots.alias("values"))).alias("matched"))
+               .withColumn("matched", F.flatten(F.collect_list("matched").over(near)))
+               .withColumn("share", _share(F.col("matched"))).withColumn("values", F.array_distinct(F.flatten("matched.values"))))
     values = F.size("values")
     consistent = ((F.size(F.array_distinct("values.item_values")) == values)
                   & (F.size(F.array_distinct("values.doc_values")) == values))
