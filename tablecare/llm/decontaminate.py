@@ -5,9 +5,9 @@ a sentence) and units after a number become typed slots, other words are lower
 case.  Windows of template words are hash-joined, and matches are grouped by
 alignment, that is, by how far apart the two texts stand.  Alignments that
 differ by a few words are joined, since a word added or left out shifts the
-rest of a copy.  Together they must cover enough of the question, and their
-slots must be consistent: each value in the question answers to one value in
-the document, and the other way round.
+rest of a copy.  Together they must cover enough of the question.  Windows do
+not count if a value in them stands for two different new values elsewhere in
+the document's version; different values may become the same.
 """
 
 from __future__ import annotations
@@ -129,6 +129,17 @@ def _share(matched: Column) -> Column:
     return F.least(_covered(matched["item_pos"], WINDOW), _covered(in_document, WINDOW + MAX_DRIFT)) / F.col("item_windows")
 
 
+def _consistent(matched: Column) -> Column:
+    """The windows without a value that became different new values at different places of the item."""
+    def in_turn(changes: Column) -> Column:
+        # Next to a name of other length, one place can answer to two words; the first stands for both.
+        single = F.filter(changes, lambda c: ~F.exists(changes, lambda d: (d["place"] == c["place"]) & (d["new"] < c["new"])))
+        return F.transform(F.array(single), lambda held: F.filter(held, lambda c: F.exists(
+            held, lambda d: (d["old"] == c["old"]) & (d["new"] != c["new"]))))[0]["old"]
+    clashing = F.transform(F.array(F.array_distinct(F.flatten(matched["changes"]))), in_turn)  # a list of one, so that it is computed once
+    return F.flatten(F.transform(clashing, lambda old: F.filter(matched, lambda m: ~F.arrays_overlap(m["changes"]["old"], old))))
+
+
 def _same_row(version: Column) -> Column:
     return F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version"))
 
@@ -152,22 +163,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     windows = _windows(held.select("doc_id", "version", _words(F.col("text")).alias("words")))
     items = materialize(benchmark_windows(benchmark), "benchmark-windows")
     windows = windows.withColumnRenamed("values", "doc_values")
+    changes = F.filter(F.transform("item_values", lambda v, i: F.struct(
+        (F.col("item_pos") + i).alias("place"), v.alias("old"), F.get("doc_values", i).alias("new"))),
+        lambda c: _slot(c["old"]).isNotNull() & (c["old"] != c["new"]))
     hits = _in_blocks(items, "window", lambda part: windows.join(part, "window").select(
-        "doc_id", "version", "item_id", "item_windows", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift"),
-        F.arrays_zip("item_values", "doc_values").alias("values")))
-    slots = F.filter("values", lambda v: _slot(v["item_values"]).isNotNull())
+        "doc_id", "version", "item_id", "item_windows", (F.col("pos") - F.col("item_pos")).alias("shift"), "item_pos", changes.alias("changes")))
     near = Window.partitionBy("doc_id", "version", "item_id").orderBy("shift").rangeBetween(0, MAX_DRIFT)
     aligned = (hits.groupBy("doc_id", "version", "item_id", "shift")
-               .agg(F.max("item_windows").alias("item_windows"), F.collect_set(F.struct("item_pos", "shift", slots.alias("values"))).alias("matched"))
+               .agg(F.max("item_windows").alias("item_windows"), F.collect_set(F.struct("item_pos", "shift", "changes")).alias("matched"))
                .withColumn("matched", F.flatten(F.collect_list("matched").over(near)))
-               .withColumn("share", _share(F.col("matched"))).withColumn("values", F.array_distinct(F.flatten("matched.values"))))
-    values = F.size("values")
-    consistent = ((F.size(F.array_distinct("values.item_values")) == values)
-                  & (F.size(F.array_distinct("values.doc_values")) == values))
-    changed = F.size(F.filter("values", lambda v: v["item_values"] != v["doc_values"]))
-    return (aligned.filter((F.col("share") >= min_share) & consistent)
-            .groupBy("doc_id", "version", "item_id")
-            .agg(F.max("share").alias("share"), F.min(changed).cast("long").alias("changed_slots")))
+               .withColumn("matched", _consistent(F.col("matched"))).withColumn("share", _share(F.col("matched"))))
+    changed = F.size(F.array_distinct(F.flatten("matched.changes")["old"])).cast("long")
+    return (aligned.filter(F.col("share") >= min_share).groupBy("doc_id", "version", "item_id")
+            .agg(F.max(F.struct("share", (-changed).alias("kept"))).alias("best"))
+            .select("doc_id", "version", "item_id", "best.share", (-F.col("best.kept")).alias("changed_slots")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
