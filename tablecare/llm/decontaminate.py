@@ -31,7 +31,7 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "g", "mg", "kg", "t", "l
          "litres", "liters", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "degrees",
          "dollars", "euros", "cents"]
 UNIT_PATTERN = rf"(\p{{N}}) ?((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])"
-NAME_PATTERN = r" (?<=[\p{L}\p{N},;:] )(\p{Lu}\p{Ll}++)"
+NAME_PATTERN = r" (?<=[\p{L}\p{N},;:] )(\p{Lu}\p{Ll}\p{L}*+)"
 NUMBER_PATTERN = r"\p{N}++(?:[.,]\p{N}++)*+"
 # Private-use characters that mark a word as a name or a unit.
 NAME, UNIT = "\ue000", "\ue001"
@@ -70,9 +70,9 @@ def _windows(df: DataFrame) -> DataFrame:
 def _probe_words(text: Column, names: bool = True) -> Column:
     """The template's words, at little cost: slots are overwritten in the text before it is split."""
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), UNIT_PATTERN, "$1 unit")
-    plain = F.regexp_replace(plain, NUMBER_PATTERN, " 0 ")
-    if names:
+    if names:  # before numbers, whose new spaces would hide a name behind them
         plain = F.regexp_replace(plain, NAME_PATTERN, " name")
+    plain = F.regexp_replace(plain, NUMBER_PATTERN, " 0 ")
     return F.split(F.lower(plain), r"[^\p{L}\p{N}]+")
 
 
