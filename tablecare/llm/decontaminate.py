@@ -8,6 +8,9 @@ differ by a few words are joined, since a word added or left out shifts the
 rest of a copy.  Together they must cover enough of the question.  Windows do
 not count if a value in them stands for two different new values elsewhere in
 the document's version; different values may become the same.
+
+Where a template says too little, words are compared as written: in windows
+that are mostly slots, and for questions shorter than a window.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ WINDOW = 8
 MIN_SHARE = 0.5
 MAX_DRIFT = 8  # words that a copy may gain or lose in all
 MIN_WORDS_IN_WINDOW = 4  # words that are not slots
+MIN_WORDS = 3  # one or two words stand in any text
 ROWS_PER_BROADCAST = 200_000  # about 30 MB
 
 UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "g", "mg", "kg", "t", "lb", "oz", "ml", "l", "s", "min", "h", "kmh", "mph",
@@ -31,11 +35,14 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "g", "mg", "kg", "t", "l
          "litres", "liters", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "degrees",
          "dollars", "euros", "cents"]
 UNIT_PATTERN = rf"(\p{{N}}) ?((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])"
-NAME_PATTERN = r" (?<=[\p{L}\p{N},;:] )(\p{Lu}\p{Ll}\p{L}*+)"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words; each letter counts as one.
+UNSPACED = r"\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}"
+LETTER = rf"[\p{{L}}&&[^{UNSPACED}]]"
+NAME_PATTERN = rf" (?<=[\p{{L}}\p{{N}},;:] )(\p{{Lu}}\p{{Ll}}{LETTER}*+)"
 NUMBER_PATTERN = r"\p{N}++(?:[.,]\p{N}++)*+"
 # Private-use characters that mark a word as a name or a unit.
 NAME, UNIT = "\ue000", "\ue001"
-WORD_PATTERN = rf"[{NAME}{UNIT}]?\p{{L}}++|{NUMBER_PATTERN}"
+WORD_PATTERN = rf"[{NAME}{UNIT}]?{LETTER}++|{NUMBER_PATTERN}|\p{{L}}"
 # Any eight words in a row hold six that start at a multiple of three.
 PROBE, PROBE_STEP = 6, 3
 
@@ -55,13 +62,22 @@ def _slot(word: Column) -> Column:
 
 
 def _windows(df: DataFrame) -> DataFrame:
-    """``pos``, ``window`` (a hash) and ``values`` (the words as written) for each full window of ``words``."""
-    hashed = df.withColumn("forms", F.transform("words", lambda w: F.xxhash64(F.coalesce(_slot(w), F.lower(w)), _slot(w).isNull())))
+    """``pos``, ``window`` (a hash) and ``values`` (the words as written) for each full window of ``words``.
+
+    A window that is mostly slots is hashed as written.
+    """
+    def form(word: Column) -> Column:
+        ordinary = _slot(word).isNull()
+        return F.struct(F.xxhash64(F.coalesce(_slot(word), F.lower(word)), ordinary).alias("template"),
+                        F.xxhash64(F.lower(word)).alias("written"), ordinary.cast("int").alias("ordinary"))
 
     def window(_: Column, i: Column) -> Column:  # get(), as slice() would copy the whole array every time
-        return F.struct(F.xxhash64(*[F.get("forms", i + k) for k in range(WINDOW)]).alias("window"),
+        forms = [F.get("forms", i + k) for k in range(WINDOW)]
+        telling = reduce(Column.__add__, [f["ordinary"] for f in forms]) >= MIN_WORDS_IN_WINDOW
+        return F.struct(F.when(telling, F.xxhash64(*[f["template"] for f in forms])).otherwise(F.xxhash64(*[f["written"] for f in forms])).alias("window"),
                         F.array(*[F.get("words", i + k) for k in range(WINDOW)]).alias("values"))
 
+    hashed = df.withColumn("forms", F.transform("words", form))
     held = [c for c in df.columns if c != "words"]
     return (hashed.select(*held, F.size("words").alias("n_words"), F.posexplode(F.transform("forms", window)).alias("pos", "w"))
             .filter(F.col("pos") <= F.col("n_words") - WINDOW).select(*held, "n_words", "pos", "w.window", "w.values"))
@@ -73,6 +89,7 @@ def _probe_words(text: Column, names: bool = True) -> Column:
     if names:  # before numbers, whose new spaces would hide a name behind them
         plain = F.regexp_replace(plain, NAME_PATTERN, " name")
     plain = F.regexp_replace(plain, NUMBER_PATTERN, " 0 ")
+    plain = F.regexp_replace(plain, f"([{UNSPACED}])", " $1 ")
     return F.split(F.lower(plain), r"[^\p{L}\p{N}]+")
 
 
@@ -100,14 +117,32 @@ def _in_blocks(small: DataFrame, key: str, join: Callable[[DataFrame], DataFrame
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """The windows of ``benchmark(item_id, text)``, with names as slots and, for texts in other case, as words.
 
-    Items of fewer than eight words are too short to tell a leak from chance
-    and have no windows, nor has a stretch that is mostly slots.
+    Items of fewer than eight words have none; ``_short_leaks`` finds those.
     """
     both = benchmark.select("item_id", _words(F.col("text")).alias("words")).unionByName(
         benchmark.select("item_id", _words(F.col("text"), names=False).alias("words"))).distinct()
-    full = _windows(both).select("item_id", F.col("pos").alias("item_pos"), "window", F.col("values").alias("item_values"),
-                                 (F.col("n_words") - WINDOW + 1).alias("item_windows"))
-    return full.filter(F.size(F.filter("item_values", lambda w: _slot(w).isNull())) >= MIN_WORDS_IN_WINDOW).distinct()
+    return _windows(both).select("item_id", F.col("pos").alias("item_pos"), "window", F.col("values").alias("item_values"),
+                                 (F.col("n_words") - WINDOW + 1).alias("item_windows")).distinct()
+
+
+def _short_leaks(docs: DataFrame, benchmark: DataFrame) -> list[DataFrame]:
+    """Leaks of items that are shorter than a window, word for word; no table if there are no such items."""
+    def written(df: DataFrame, *held: str | Column) -> DataFrame:
+        return df.select(*held, F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD_PATTERN), F.lit(0)).alias("words"))
+
+    def run(i: Column | int, n: int) -> Column:
+        return F.xxhash64(F.lit(n), *[F.get("words", F.lit(i) + k) for k in range(n)])
+
+    items = written(benchmark, "item_id").filter(F.size("words").between(MIN_WORDS, WINDOW - 1))
+    lengths = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())
+    if not lengths:
+        return []
+    whole = F.coalesce(*[F.when(F.size("words") == n, run(0, n)) for n in lengths])
+    asked = materialize(items.select("item_id", whole.alias("run")).distinct(), "short-items")
+    runs = written(docs, "doc_id", F.xxhash64("text").alias("version")).select("doc_id", "version", F.explode(F.flatten(
+        F.transform("words", lambda _, i: F.array(*[run(i, n) for n in lengths])))).alias("run"))
+    found = _in_blocks(asked, "run", lambda part: runs.join(part, "run").select("doc_id", "version", "item_id")).distinct()
+    return [found.withColumns({"share": F.lit(1.0), "changed_slots": F.lit(0).cast("long")})]
 
 
 def _covered(places: Column, reach: int) -> Column:
@@ -156,7 +191,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     A cheap pass over all texts finds the documents that share any eight
     template words in a row with the benchmark; only those are compared in
     full.  The benchmark is broadcast in blocks of bounded size, each held
-    against all documents.
+    against all documents.  Items of three to seven words are found only word
+    for word, shorter ones not at all.
     """
     suspects = materialize(_suspects(docs, benchmark), "suspects").withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     held = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(suspects, _same_row(F.col("version")), "left_semi")
@@ -174,9 +210,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
                .withColumn("matched", F.flatten(F.collect_list("matched").over(near)))
                .withColumn("matched", _consistent(F.col("matched"))).withColumn("share", _share(F.col("matched"))))
     changed = F.size(F.array_distinct(F.flatten("matched.changes")["old"])).cast("long")
-    return (aligned.filter(F.col("share") >= min_share).groupBy("doc_id", "version", "item_id")
+    long = (aligned.filter(F.col("share") >= min_share).groupBy("doc_id", "version", "item_id")
             .agg(F.max(F.struct("share", (-changed).alias("kept"))).alias("best"))
             .select("doc_id", "version", "item_id", "best.share", (-F.col("best.kept")).alias("changed_slots")))
+    return reduce(DataFrame.unionByName, _short_leaks(docs, benchmark), long)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
