@@ -1,7 +1,7 @@
 """Find secrets: known forms by pattern, unknown ones because their characters look random.
 
 A token that could be a key is read in the encoding its characters suggest
-(hexadecimal, base 32 or base 64) and put to three tests of randomness:
+(hexadecimal, base 32, base 36 or base 64) and put to three tests of randomness:
 chi-squared for an even use of the alphabet, the runs test, and the serial
 correlation.  Fisher's method combines them into the probability that random
 data look as uneven as the token.
@@ -32,7 +32,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}")
 BASE_KINDS = ["assign", "access", "hex"]
+# Base 36 by how common the letters are in words, which sets words apart from keys more clearly.
 ENCODINGS = [(re.compile(r"[0-9a-f]+|[0-9A-F]+"), "0123456789abcdef"), (re.compile(r"[A-Z2-7]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+             (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), "etaoinsrhldcumfpgwybvkxjqz0123456789"),
              (re.compile(r".*", re.DOTALL), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")]
 CHARS_PER_CELL = 5
 # Probabilities are counted in steps of a twentieth of a power of ten, down to 1e-50.
