@@ -39,7 +39,17 @@ def _iban_mod_97(value: Column) -> Column:
     turned = F.concat(F.substr(plain, F.lit(5)), F.left(plain, F.lit(4)))
     rest = F.aggregate(F.filter(F.split(turned, ""), lambda c: c != ""), F.lit(0), lambda acc, c: (
         acc * F.when(c.rlike("[0-9]"), 10).otherwise(100) + F.conv(c, 36, 10).cast("int")) % 97)
-    return F.length(plain).between(15, 34) & (rest == 1)
+    return rest == 1
+
+
+# Characters of an account number by country, the country and check digits included.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN_PATTERN = "(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:%s)(?![A-Za-z0-9])" % "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
 
 
 @dataclass(frozen=True)
@@ -65,7 +75,7 @@ KINDS = [
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _ip_parts_fit, 0.6, "ip|host|server|address"),
     Kind("card", r"[0-9][ -]?[0-9]", r"[0-9](?:[ -]?+[0-9])++", _card_number, 0.7, "card|credit|debit|visa|pay"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(8, 15), 0.6, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"[A-Z][0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _iban_mod_97, 0.7, "iban|account|bank|transfer", False),
+    Kind("iban", r"[A-Z][0-9]{2}", IBAN_PATTERN, _iban_mod_97, 0.7, "iban|account|bank|transfer", False),
     Kind("ssn", r"[0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"),
          0.3, "ssn|social security", False),
 ]
