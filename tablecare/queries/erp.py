@@ -33,23 +33,23 @@ def _lite_crosswalk(spark: SparkSession, root: str) -> DataFrame:
                            addresses=t["person_address"])
 
 
-def _masked_erp(spark: SparkSession, root: str, profile: str) -> dict:
+def _masked_erp(spark: SparkSession, root: str, profile: str, accounts: dict | None) -> dict:
     xw = masked_crosswalk(spark, root) if profile == "full" else _lite_crosswalk(spark, root)
-    erp = {"res_partner": table(spark, root, "res_partner"), "event_records": table(spark, root, "event_records")}
+    erp = {"res_partner": table(spark, root, "res_partner"), "event_records": table(spark, root, "event_records")} | (accounts or {})
     masked = erp_plan.deidentify_erp(erp, xw, demo_settings(profile))
     target = run_dir(spark, f"erp-{profile}")
     write_tables(masked, target)
     return {name: read_table(spark, target, name) for name in masked}
 
 
-def masked_partners(spark: SparkSession, root: str) -> DataFrame:
-    """Full ERP masking of a copy (tables written); returns the masked partners."""
-    return _masked_erp(spark, root, "full")["res_partner"].select(*PARTNER_COLUMNS)
+def masked_partners(spark: SparkSession, root: str, accounts: dict | None = None) -> DataFrame:
+    """Full ERP masking of a copy (tables written), with its users, addresses and aliases if given; returns the masked partners."""
+    return _masked_erp(spark, root, "full", accounts)["res_partner"].select(*PARTNER_COLUMNS)
 
 
-def lite_masked_partners(spark: SparkSession, root: str) -> DataFrame:
-    """Lite ERP masking of a copy (tables written); returns the masked partners."""
-    return _masked_erp(spark, root, "lite")["res_partner"].select(*LITE_PARTNER_COLUMNS)
+def lite_masked_partners(spark: SparkSession, root: str, accounts: dict | None = None) -> DataFrame:
+    """Lite ERP masking of a copy (tables written), likewise; returns the masked partners."""
+    return _masked_erp(spark, root, "lite", accounts)["res_partner"].select(*LITE_PARTNER_COLUMNS)
 
 
 def _partner_sql(lite: bool, label_unmatched: bool = False) -> str:
