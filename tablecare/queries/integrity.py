@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecare.operators.cascade import dependent_rows, without_rows
 from tablecare.operators.purge import cascade_closure, truncate
 from tablecare.operators.references import Reference, orphaned_keys
-from tablecare.plans.risk import small_groups
+from tablecare.plans.patient_index import index_patients, patient_records
+from tablecare.plans.risk import LEVELS, SHOWN, coarsened_patients, small_groups
 from tablecare.queries.common import table
 from tablecare.session import run_dir
 from tablecare.sources.tables import read_tables, write_tables
@@ -28,6 +30,9 @@ REFERENCES = [
     Reference("res_users", "partner_id", "res_partner", "id"),
     Reference("lab_identity", "patient_id", "lab_patient", "id"),
 ]
+# Links between the databases, by value: laboratory patients by uuid, billing partners by hospital number.
+LINKS = [Reference("lab_patient", "uuid", "person", "uuid"), Reference("res_partner", "ref", "patient_identifier", "identifier")]
+SYSTEM_ACCOUNTS = (1, 2, 3, 4)
 MASTER_TABLES = ["person", "person_name", "person_address", "patient_identifier", "person_attribute", "emr_users",
                  "res_partner", "res_users", "lab_patient", "lab_identity"]
 
@@ -85,3 +90,60 @@ SELECT nullif(lower(trim(gender, ' ')), '') AS gender, nullif(lower(trim(city_vi
        nullif(lower(trim(postal_code, ' ')), '') AS postal_code, count(*) AS patients
 FROM person p LEFT JOIN a USING (person_id) WHERE p.person_id IN (SELECT patient_id FROM patient_identifier)
 GROUP BY 1, 2, 3, 4, 5 HAVING count(*) < 5"""
+
+
+def coarsened_release(spark: SparkSession, root: str) -> DataFrame:
+    """Gender, birth year and place of patients, each as finely as five or more share them.
+
+    How many patients settled at each level, and how many are withheld, is
+    written as table ``levels`` beside the release.
+    """
+    release, report = coarsened_patients(*[table(spark, root, n) for n in ("person", "patient_identifier", "person_address")])
+    target = run_dir(spark, "release")
+    write_tables({"release": release, "levels": report}, target)
+    return read_tables(spark, target, ["release"])["release"]
+
+
+def _coarsened_sql(k: int = 5) -> str:
+    steps, waiting = [], "patients"
+    for level, shown in enumerate(LEVELS, 1):
+        year = "birth_year // 10 * 10" if level > 2 else "birth_year"
+        values = ", ".join(f"{year if c == 'birth_year' else c if c in shown else 'NULL'} AS shown_{c}" if c in shown else f"NULL AS shown_{c}" for c in SHOWN)
+        over = ", ".join(f"shown_{c}" for c in SHOWN)
+        steps.append(f"s{level} AS (SELECT *, count(*) OVER (PARTITION BY {over}) AS n FROM (SELECT *, {values} FROM {waiting}))")
+        waiting = f"(SELECT * EXCLUDE (n, {over}) FROM s{level} WHERE n < {k})"
+    settled = " UNION ALL ".join(f"SELECT person_id, {i} AS level, {', '.join(f'shown_{c} AS {c}' for c in SHOWN)}, n AS patients FROM s{i} WHERE n >= {k}"
+                                 for i in range(1, len(LEVELS) + 1))
+    return f"""
+WITH a AS (SELECT * FROM person_address WHERE preferred = 1 AND voided = 0
+           QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY person_address_id) = 1),
+patients AS (SELECT p.person_id, nullif(lower(trim(gender, ' ')), '') AS gender, year(birthdate) AS birth_year,
+                    nullif(lower(trim(state_province, ' ')), '') AS state_province, nullif(lower(trim(county_district, ' ')), '') AS county_district,
+                    nullif(lower(trim(city_village, ' ')), '') AS city_village
+             FROM person p LEFT JOIN a USING (person_id) WHERE p.person_id IN (SELECT patient_id FROM patient_identifier)),
+{", ".join(steps)}
+{settled}"""
+
+
+COARSENED_RELEASE_SQL = _coarsened_sql()
+
+
+def deleted_with_dependents(spark: SparkSession, root: str) -> DataFrame:
+    """Delete voided persons and every row of the three databases that depends on them.
+
+    Writes all tables without these rows; returns what was deleted.
+    """
+    references = REFERENCES + LINKS
+    tables = read_tables(spark, root, dict.fromkeys(n for r in references for n in (r.parent, r.table)))
+    voided = tables["person"].filter("voided = 1").select(F.col("person_id").alias("row_id"))
+    gone = dependent_rows(tables, references, {"person": voided}, {"person": SYSTEM_ACCOUNTS})
+    write_tables(without_rows(tables, gone), run_dir(spark, "deleted"))
+    none = spark.createDataFrame([], "table_name string, row_id long")
+    return reduce(DataFrame.unionByName, [ids.select(F.lit(name).alias("table_name"), F.col("row_id").cast("long").alias("row_id"))
+                                          for name, ids in gone.items()], none)
+
+
+def indexed_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Which records of the three databases are of one patient."""
+    return index_patients(*patient_records(*[table(spark, root, n) for n in (
+        "person", "patient_identifier", "lab_patient", "lab_identity", "res_partner")]))

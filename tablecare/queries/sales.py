@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecare.plans import sales
+from tablecare.plans.sales_trend import daily_summaries
+from tablecare.plans.sales_trend import sales_trend as trend_of
 from tablecare.queries.common import table
+from tablecare.session import materialize
 
 CONFIRMED = "state NOT IN ('draft', 'sent', 'cancel')"
 PERIOD_90 = "date >= TIMESTAMP '2026-10-03 00:00:00' AND date < TIMESTAMP '2027-01-01 00:00:00'"
@@ -170,3 +173,17 @@ def approx_distinct_orders_by_category(spark: SparkSession, root: str) -> DataFr
 
 EXACT_DISTINCT_ORDERS_BY_CATEGORY_SQL = f"""
 SELECT categ_id, count(DISTINCT order_id) AS orders FROM sale_report WHERE {CONFIRMED} GROUP BY categ_id"""
+
+
+def sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and customers of the last 90 days as seen on each day, from stored daily summaries."""
+    return trend_of(materialize(daily_summaries(table(spark, root, "sale_report")), "sales-by-day"), "2018-01-02", "2027-01-01")
+
+
+# Orders and customers are counted exactly here; the job estimates them.
+EXACT_SALES_TREND_SQL = f"""
+SELECT d::DATE AS as_of, CAST(coalesce(sum(price_subtotal), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT order_id) AS orders, count(DISTINCT partner_id) AS customers
+FROM range(DATE '2018-01-02', DATE '2027-01-02', INTERVAL 1 DAY) t(d)
+LEFT JOIN (SELECT * FROM sale_report WHERE {CONFIRMED}) s ON s.date >= d - INTERVAL 90 DAY AND s.date < d
+GROUP BY 1"""
