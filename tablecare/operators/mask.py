@@ -239,6 +239,22 @@ def regenerate_identifiers(patients: DataFrame, prefixes, secret: str, id_type=3
     )
 
 
+def root_key_of(rows: DataFrame, chain: list[tuple[str, DataFrame, str]], root_key: str) -> DataFrame:
+    """``rows`` with the key of the root row they belong to, found along a chain of references.
+
+    Each link ``(column, parent, key)`` says that ``column`` holds the ``key`` of
+    a row of ``parent``, where the next link's column or finally ``root_key``
+    is found.  A repeated parent key counts once (with its smallest value);
+    a row whose chain is broken gets NULL.
+    """
+    out = rows
+    for at, (column, parent, key) in enumerate(chain):
+        following = chain[at + 1][0] if at + 1 < len(chain) else root_key
+        links = parent.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min(following).alias(f"_link_{at}"))
+        out = out.join(links, F.col(column if at == 0 else f"_link_{at - 1}") == F.col("_key"), "left").drop("_key")
+    return out.select(*rows.columns, F.col(f"_link_{len(chain) - 1}").alias(root_key))
+
+
 def shift_related_dates(root: DataFrame, root_key: str, root_dates, children, secret: str,
                         lo: int = -91, hi: int = 0, tag: str = "visit") -> tuple:
     """Shift a root row's dates and its children's by one offset per root key.

@@ -34,7 +34,7 @@ from tablecare.plans.erp import deidentify_erp
 from tablecare.plans.lab import deidentify_lab
 from tablecare.plans.settings import MaskSettings
 from tablecare.session import materialize
-from tablecare.sources.tables import read_tables, write_tables
+from tablecare.sources.tables import read_tables, reads_from, write_tables
 
 
 @dataclass
@@ -63,16 +63,38 @@ def label_unmatched_partners(masked: DataFrame, unmatched: DataFrame) -> DataFra
     return update_from(masked, labels, "id", "id", {"name": "_label"})
 
 
-def label_unmatched_lab_patients(view: DataFrame) -> DataFrame:
-    """Label the names of LAB patients the crosswalk did not reach."""
-    miss = ~F.col("matched")
-    return view.withColumns({c: F.when(miss, F.concat(F.lit(f"{c}-"), F.col("id").cast("string"))).otherwise(F.col(c))
-                             for c in ("first_name", "middle_name", "last_name")})
+LAB_NAMES = ("first_name", "middle_name", "last_name")
 
 
-def _reads_from(df: DataFrame, root: str) -> bool:
-    root = os.path.abspath(root.replace("file:", ""))
-    return any(os.path.abspath(f.replace("file:", "")).startswith(root) for f in df.inputFiles())
+def unmatched_lab_patients(lab: dict, crosswalk: DataFrame) -> DataFrame | None:
+    """``(id, uuid)`` of the LAB patients whose uuid the crosswalk lacks, from the patient table or else the flat view."""
+    patients = lab.get("patient", lab.get("patient_view"))
+    if patients is None:
+        return None
+    known = crosswalk.select(F.col("old_uuid").alias("uuid"))
+    return patients.select("id", "uuid").join(known, "uuid", "left_anti").select("id", "uuid")
+
+
+def label_unmatched_lab_names(masked: dict, lab: dict, crosswalk: DataFrame) -> dict:
+    """Label the names that LAB patients unknown to the medical records would keep, in ``person`` and the flat view.
+
+    A person whom several patients refer to is labelled if none of them is known.
+    """
+    out = dict(masked)
+
+    def labels(key: str) -> dict:
+        return {c: F.concat(F.lit(f"{c}-"), F.col(key).cast("string")) for c in LAB_NAMES}
+
+    if "patient" in lab and "person" in lab:
+        patients, known = lab["patient"].select("person_id", "uuid"), crosswalk.select(F.col("old_uuid").alias("uuid"))
+        missed = (patients.join(known, "uuid", "left_anti").select("person_id").distinct()
+                  .join(patients.join(known, "uuid", "left_semi").select("person_id"), "person_id", "left_anti"))
+        named = missed.select("person_id", *[v.alias(c) for c, v in labels("person_id").items()])
+        out["person"] = update_from(masked["person"], named, "id", "person_id", {c: c for c in LAB_NAMES})
+    if "patient_view" in masked:
+        out["patient_view"] = masked["patient_view"].withColumns(
+            {c: F.when(F.col("matched"), F.col(c)).otherwise(v) for c, v in labels("id").items()})
+    return out
 
 
 def _stored(tables: dict, folder: str) -> dict:
@@ -95,7 +117,7 @@ def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: s
     if target is not None:
         for group in (emr, lab, erp):
             for name, df in group.items():
-                if _reads_from(df, target):
+                if reads_from(df, target):
                     raise ValueError(f"input table {name} is read from the output folder {target}")
     if target is not None:
         # The pool is read twice (its size and the draws); cache it for the EMR write only.
@@ -113,17 +135,13 @@ def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: s
         masked_erp = deidentify_erp(erp, cached, settings, fks=erp_fks)
         unmatched = unmatched_partner_refs(erp["res_partner"], cached)
         masked_erp["res_partner"] = label_unmatched_partners(masked_erp["res_partner"], unmatched)
-        if "patient_view" in masked_lab:
-            masked_lab["patient_view"] = label_unmatched_lab_patients(masked_lab["patient_view"])
+        masked_lab = label_unmatched_lab_names(masked_lab, lab, cached)
         if target is not None:
             masked_lab = _stored(masked_lab, os.path.join(target, "lab"))
             masked_erp = _stored(masked_erp, os.path.join(target, "erp"))
     finally:
         cached.unpersist()
-    missing_lab = None
-    if "patient_view" in masked_lab:
-        missing_lab = masked_lab["patient_view"].filter(~F.col("matched")).select("id", "uuid")
-    return AnonymiseResult(crosswalk, masked_emr, masked_lab, masked_erp, unmatched, missing_lab)
+    return AnonymiseResult(crosswalk, masked_emr, masked_lab, masked_erp, unmatched, unmatched_lab_patients(lab, crosswalk))
 
 
 def pseudonymous_top_customers(emr: dict, partner: DataFrame, sales: DataFrame, settings: MaskSettings,

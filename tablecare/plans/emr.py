@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecare.functions.keyed import draw_whole
 from tablecare.operators import mask
 from tablecare.operators.aggregate import build_pool
-from tablecare.operators.link import build_crosswalk
+from tablecare.operators.link import build_crosswalk, lookup_scalar
 from tablecare.operators.purge import truncate
 from tablecare.plans.settings import EMR_ALLOW_LIST, MaskSettings
 
@@ -98,10 +98,8 @@ def new_identifiers(identifiers: DataFrame, settings: MaskSettings, types: DataF
     """
     prefixes = prefixes if prefixes is not None else identifier_prefixes(identifiers, settings)
     id_type = settings.main_identifier_type
-    if types is not None:
-        from tablecare.operators.link import lookup_scalar
-        id_type = lookup_scalar(types, F.col("patient_identifier_type_id") == settings.main_identifier_type,
-                                "patient_identifier_type_id")
+    if types is not None and settings.main_identifier_name is not None:
+        id_type = lookup_scalar(types, F.col("name") == settings.main_identifier_name, "patient_identifier_type_id")
     return mask.regenerate_identifiers(identifiers, prefixes, settings.secret, id_type=id_type)
 
 

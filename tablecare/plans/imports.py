@@ -19,6 +19,7 @@ REGISTRATION_COLUMNS = ["Registration Number", "First Name", "Middle Name", "Las
                         "Address.District", "Address.State"]
 IMPORTED_COLUMNS = ["identifier", "given_name", "middle_name", "family_name", "gender", "birthdate",
                     "birthdate_estimated", "county_district", "state_province"]
+OLDEST = 150
 ROWS_PER_BUCKET = 1 << 16
 
 
@@ -42,20 +43,24 @@ def import_patients(rows: DataFrame, as_of: str, existing_person: DataFrame | No
                     existing: dict[str, DataFrame] | None = None, identifier_type: int = 3, secret: str = "import", order_col: str = "line_no") -> PatientImport:
     """Split registration rows into EMR rows.
 
-    Rows with an empty registration number are rejected; a number repeated
-    in the file is imported once, from its first row (``order_col``).  New
+    Rows with an empty registration number, and rows whose age is neither
+    empty nor a whole number up to ``OLDEST``, are rejected with a ``reason``.  A
+    number repeated in the file is imported once, from its first accepted row (``order_col``).  New
     person ids continue from the current maximum, gap-free in file order, and
     so do the keys of the tables given in ``existing``.
     """
     number = _c("Registration Number")
-    empty = number.isNull() | (number == "")
-    rejected = rows.filter(empty).withColumn("reason", F.lit("empty registration number"))
-    firsts = (rows.filter(~empty).groupBy(number.alias("identifier"))
+    written_age = F.trim(F.col("Age").cast("string"))
+    years = F.when(written_age.rlike("^[0-9]{1,3}$"), written_age.cast("int"))
+    reason = (F.when(number.isNull() | (number == ""), F.lit("empty registration number"))
+              .when((written_age != "") & ~F.coalesce(years <= OLDEST, F.lit(False)), F.lit("age is not a number of years")))
+    rejected = rows.withColumn("reason", reason).filter("reason IS NOT NULL")
+    firsts = (rows.filter(reason.isNull()).withColumn("Age", years).groupBy(number.alias("identifier"))
               .agg(F.min(F.struct(F.col(order_col), *[_c(c) for c in REGISTRATION_COLUMNS[1:]])).alias("r"))
               .select("identifier", F.col(f"r.{order_col}").alias(order_col),
                       *[F.col("r").getField(c).alias(c) for c in REGISTRATION_COLUMNS[1:]]))
     as_of_date = F.lit(as_of).cast("date")
-    age = F.col("Age").cast("int")
+    age = F.col("Age")
     middle = F.col("Middle Name")
     patients = firsts.select(
         "identifier", order_col,

@@ -21,7 +21,9 @@ class MaskSettings:
     ``lite`` (names cut to 20 characters, patients need a preferred address,
     more ERP fields masked).  ``prefixes`` are identifier prefixes to draw
     from; by default the distinct upper-cased first three characters of the
-    main (type 3) identifiers.
+    main (type 3) identifiers.  ``main_identifier_name`` names the type that
+    new identifiers get where a table of types is given; without a name, or
+    without that table, they get type ``main_identifier_type``.
     """
 
     secret: str
@@ -33,6 +35,7 @@ class MaskSettings:
     lab_password: str = "masked-password"
     erp_password: str = "masked-password"
     main_identifier_type: int = 3
+    main_identifier_name: str | None = None
 
     @property
     def lite(self) -> bool:

@@ -141,12 +141,12 @@ FROM person_attribute
 WHERE person_attribute_type_id NOT IN (3, 4, 5)"""
 
 
-def _masked_emr(spark: SparkSession, root: str, profile: str, write: bool = True):
-    """Mask the EMR tables; when written, return them as read back, with the
-    crosswalk rebuilt from those, so the masking is computed once."""
-    tables = emr_tables(spark, root)
-    if not write:
-        return emr_plan.deidentify_emr(tables, demo_settings(profile))
+def masked_emr(spark: SparkSession, root: str, profile: str, further: dict | None = None) -> tuple[dict, DataFrame]:
+    """Mask the EMR tables, and ``further`` ones of the copy, and write them all.
+
+    Returns them as read back, with the crosswalk rebuilt from those, so the
+    masking is computed once."""
+    tables = emr_tables(spark, root) | (further or {})
     from pyspark import StorageLevel
     from tablecare.sources.tables import read_tables, write_tables
     pool = build_pool(tables["person_name"]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -160,18 +160,18 @@ def _masked_emr(spark: SparkSession, root: str, profile: str, write: bool = True
     return masked, emr_plan.emr_crosswalk(masked, tables, profile == "lite")
 
 
-def masked_persons(spark: SparkSession, root: str) -> DataFrame:
+def masked_persons(spark: SparkSession, root: str, further: dict | None = None) -> DataFrame:
     """Full EMR masking of a copy (all tables written); returns the masked person table."""
-    masked, _ = _masked_emr(spark, root, "full")
+    masked, _ = masked_emr(spark, root, "full", further)
     return masked["person"].select(*PERSON_COLUMNS)
 
 
 MASKED_PERSONS_SQL = f"WITH {MASKED_PERSON_CTE} SELECT * FROM masked_person"
 
 
-def masked_lite_names(spark: SparkSession, root: str) -> DataFrame:
+def masked_lite_names(spark: SparkSession, root: str, further: dict | None = None) -> DataFrame:
     """Lite EMR masking of a copy (all tables written); returns the masked names."""
-    masked, _ = _masked_emr(spark, root, "lite")
+    masked, _ = masked_emr(spark, root, "lite", further)
     return masked["person_name"].select(*NAME_COLUMNS)
 
 

@@ -33,23 +33,27 @@ def _lite_crosswalk(spark: SparkSession, root: str) -> DataFrame:
                            addresses=t["person_address"])
 
 
-def _masked_erp(spark: SparkSession, root: str, profile: str, accounts: dict | None) -> dict:
+def masked_erp(spark: SparkSession, root: str, profile: str, accounts: dict | None = None, references=()) -> dict:
+    """Mask the billing copy, with further tables of it if given, and write it; returns all tables as read back.
+
+    ``references`` are ``(child, parent)`` table pairs along which emptied tables take others with them.
+    """
     xw = masked_crosswalk(spark, root) if profile == "full" else _lite_crosswalk(spark, root)
     erp = {"res_partner": table(spark, root, "res_partner"), "event_records": table(spark, root, "event_records")} | (accounts or {})
-    masked = erp_plan.deidentify_erp(erp, xw, demo_settings(profile))
+    masked = erp_plan.deidentify_erp(erp, xw, demo_settings(profile), references)
     target = run_dir(spark, f"erp-{profile}")
     write_tables(masked, target)
     return {name: read_table(spark, target, name) for name in masked}
 
 
-def masked_partners(spark: SparkSession, root: str, accounts: dict | None = None) -> DataFrame:
+def masked_partners(spark: SparkSession, root: str, accounts: dict | None = None, references=()) -> DataFrame:
     """Full ERP masking of a copy (tables written), with its users, addresses and aliases if given; returns the masked partners."""
-    return _masked_erp(spark, root, "full", accounts)["res_partner"].select(*PARTNER_COLUMNS)
+    return masked_erp(spark, root, "full", accounts, references)["res_partner"].select(*PARTNER_COLUMNS)
 
 
-def lite_masked_partners(spark: SparkSession, root: str, accounts: dict | None = None) -> DataFrame:
+def lite_masked_partners(spark: SparkSession, root: str, accounts: dict | None = None, references=()) -> DataFrame:
     """Lite ERP masking of a copy (tables written), likewise; returns the masked partners."""
-    return _masked_erp(spark, root, "lite", accounts)["res_partner"].select(*LITE_PARTNER_COLUMNS)
+    return masked_erp(spark, root, "lite", accounts, references)["res_partner"].select(*LITE_PARTNER_COLUMNS)
 
 
 def _partner_sql(lite: bool, label_unmatched: bool = False) -> str:

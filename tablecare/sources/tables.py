@@ -39,7 +39,8 @@ def write_tables(tables: Tables, target: str, mode: str = "overwrite") -> dict[s
     return paths
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
+def reads_from(df: DataFrame, path: str) -> bool:
+    """Whether any file of ``df`` lies in the folder ``path``."""
     folder = unquote(urlsplit(path).path).rstrip("/")
     files = {os.path.normpath(unquote(urlsplit(f).path)) for f in df.inputFiles()}
     return any(f"{f}/".startswith(f"{os.path.normpath(folder)}/") for f in files)
@@ -54,7 +55,7 @@ def restore_snapshot(spark: SparkSession, snapshot: Tables, target: str) -> Data
     counted from what was written.
     """
     for name, df in snapshot.items():
-        if _reads_from(df, _path(target, name)):
+        if reads_from(df, _path(target, name)):
             raise ValueError(f"snapshot table {name} is read from its own target")
     write_tables(snapshot, target, mode="overwrite")
     counts = [
