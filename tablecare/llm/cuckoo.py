@@ -7,6 +7,7 @@ import numpy as np
 SLOTS = 4
 MAX_MOVES = 200
 FILL = 0.8
+MARK_BYTES = 2
 
 
 class CuckooFilter:

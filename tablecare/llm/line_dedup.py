@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.llm.cuckoo import CuckooFilter
+from tablecare.llm.cuckoo import FILL, MARK_BYTES, CuckooFilter
 from tablecare.session import materialize
 
 KEYS_PER_SHARD = 100_000
@@ -74,7 +74,13 @@ def _changed(index: LineIndex, docs: DataFrame, step: int) -> LineIndex:
         F.sum("docs").alias("docs"), F.sum("before").alias("before"))
     merged = materialize(both, "line-counts")
     now, before = F.col("docs") >= index.min_docs, F.col("before") >= index.min_docs
-    moved = merged.filter(now != before).select(_shard(index), "key", now.alias("joins"))
+    # A filter that would be too full is made anew from the exact counts, at twice the size it needs now.
+    held = merged.filter(now).groupBy(_shard(index)).agg(F.count(F.lit(1)).alias("held"))
+    full = index.filters.join(held, "shard").filter(F.col("held") > FILL * F.octet_length("slots") / MARK_BYTES).select("shard")
+    moved = (merged.filter(now | before).select(_shard(index), "key", now.alias("joins"), before.alias("was"))
+             .join(F.broadcast(full.withColumn("anew", F.lit(True))), "shard", "left")
+             .filter(F.when(F.col("anew"), F.col("joins")).otherwise(F.col("joins") != F.col("was"))).select("shard", "key", "joins"))
+    filters = index.filters.join(F.broadcast(full), "shard", "left_anti")
 
     def update(old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
         joins, shard = changes["joins"].astype(bool), (changes if len(changes) else old)["shard"].iloc[0]
@@ -84,7 +90,7 @@ def _changed(index: LineIndex, docs: DataFrame, step: int) -> LineIndex:
         held.remove(changes["key"][~joins].tolist())
         return pd.DataFrame({"shard": [shard], "slots": [held.table.tobytes()], "spare": [held.spare]})
 
-    filters = index.filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInPandas(update, FILTERS)
+    filters = filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInPandas(update, FILTERS)
     return LineIndex(merged.filter("docs > 0").select("key", "docs"), materialize(filters, "line-filters"),
                      index.shards, index.min_docs, index.min_chars)
 

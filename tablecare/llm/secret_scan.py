@@ -6,11 +6,11 @@ chi-squared for an even use of the alphabet, the runs test, and the serial
 correlation.  Fisher's method combines them into the probability that random
 data look as uneven as the token.
 
-Ordinary words fail clearly.  How small a probability must be to call a token
-ordinary is settled per class of length over the whole corpus, by controlling
-the false-discovery rate (Benjamini-Hochberg): among the tokens set aside as
-ordinary, at most one in a hundred is expected to be random.  The rest are
-reported.
+Ordinary words fail clearly.  How small a probability may be for a token to be
+reported is settled per class of length over the whole corpus, by controlling
+the false-discovery rate: among the tokens reported, at most one in ten is
+expected to be ordinary, unless more than a tenth of the random ones would be
+lost.  Short tokens say too little for both.
 """
 
 from __future__ import annotations
@@ -20,22 +20,25 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.llm.pii import span_list
 from tablecare.session import materialize
 
-FALSE_DISCOVERIES = 0.01
+FALSE_DISCOVERIES = 0.1
+MISSED = 0.1
+MISTAKEN = 0.01  # the share of random tokens among those set aside as too uneven
 ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}")
 BASE_KINDS = ["assign", "access", "hex"]
-# Base 36 by how common the letters are in words, which sets words apart from keys more clearly.
+# The larger alphabets by how common characters are in words and names, which sets those apart from keys more clearly.
 ENCODINGS = [(re.compile(r"[0-9a-f]+|[0-9A-F]+"), "0123456789abcdef"), (re.compile(r"[A-Z2-7]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
              (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), "etaoinsrhldcumfpgwybvkxjqz0123456789"),
-             (re.compile(r".*", re.DOTALL), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")]
+             (re.compile(r".*", re.DOTALL), "etaoinsrhldcumfpgwybvkxjqz0123456789ETAOINSRHLDCUMFPGWYBVKXJQZ+/")]
+URL_SAFE = str.maketrans("-_", "+/")
 CHARS_PER_CELL = 5
 # Probabilities are counted in steps of a twentieth of a power of ten, down to 1e-50.
 STEPS, LEAST = 20, 1000
@@ -58,7 +61,7 @@ def randomness(token: str) -> float:
     """The probability that random data of the token's encoding look as uneven as the token."""
     alphabet = next(letters for form, letters in ENCODINGS if form.fullmatch(token))
     places = {c: i for i, c in enumerate(alphabet)}
-    values = np.array([places.get(c, places.get(c.lower(), len(places) - 1)) for c in token])
+    values = np.array([places.get(c, places.get(c.lower(), len(places) - 1)) for c in token.translate(URL_SAFE)])
     n, k = len(values), len(alphabet)
     cells = max(2, min(k, n // CHARS_PER_CELL))
     expected = np.bincount(np.arange(k) * cells // k, minlength=cells) * n / k
@@ -82,9 +85,13 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
 
 def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, int, int]]:
     """Tokens outside known secrets, with their class of length and the step of their probability."""
-    out = []
+    out, spans, covered = [], iter([*known, ("", len(text) + 1, 0)]), 0
+    _, start, end = next(spans)
     for m in TOKEN.finditer(text):
-        if not any(start < m.end() and m.start() < end for _, start, end in known):
+        while start < m.end():  # both lists are in order, so each is gone through once
+            covered = max(covered, end)
+            _, start, end = next(spans)
+        if covered <= m.start():
             step = min(LEAST, int(-STEPS * math.log10(max(randomness(m[0]), 1e-300))))
             out.append((m.start(), m.end(), (m.end() - m.start()).bit_length(), step))
     return out
@@ -105,14 +112,43 @@ def _scanned(text: Column) -> Column:
     return scan(text)
 
 
-def _ordinary_from(candidates: DataFrame, false_discoveries: float) -> dict[int, int]:
-    """For each class of length the step from which on tokens are ordinary, over the whole corpus."""
-    counts = candidates.groupBy("length_class", "step").agg(F.count(F.lit(1)).alias("n"))
-    smaller = Window.partitionBy("length_class").orderBy(F.col("step").desc())
-    tested = F.sum("n").over(Window.partitionBy("length_class"))
-    largest = F.pow(F.lit(10.0), -F.col("step") / STEPS)
-    passed = counts.select("length_class", "step", (largest <= false_discoveries * F.sum("n").over(smaller) / tested).alias("passed"))
-    return {r[0]: r[1] for r in passed.filter("passed").groupBy("length_class").agg(F.min("step")).collect()}
+def _step(probability: float) -> float:
+    return -STEPS * math.log10(probability)
+
+
+def reported_below(counts: dict[int, int], false_discoveries: float = FALSE_DISCOVERIES) -> int:
+    """The step below which tokens of one length class are reported, given how many tokens each step has.
+
+    Probabilities of random tokens are spread evenly, so those above one half
+    tell how many random tokens there are (at most, at two standard deviations),
+    and how many of them lie above any limit; all others there are ordinary.
+    The limit goes as low as their share allows, but never so high that more
+    than ``MISSED`` of the random are lost.  Tokens that are too uneven to be
+    random even for the most uneven of so many are never reported.
+    """
+    half = math.floor(_step(0.5))
+    even = sum(n for step, n in counts.items() if step < half)
+    random = (even + 2 * math.sqrt(even + 1)) / (1 - 10 ** (-half / STEPS))
+    limit = least = math.ceil(_step(MISSED))
+    reported = sum(n for step, n in counts.items() if step < least)
+    for step in range(least, LEAST + 1):
+        reported += counts.get(step, 0)
+        if reported and reported - random * (1 - 10 ** (-(step + 1) / STEPS)) <= false_discoveries * reported:
+            limit = step + 1
+    more_uneven, total = 0, sum(counts.values())
+    for step in sorted(counts, reverse=True):
+        more_uneven += counts[step]
+        if 10 ** (-step / STEPS) <= MISTAKEN * more_uneven / total:
+            limit = min(limit, step)
+    return limit
+
+
+def _limits(candidates: DataFrame, false_discoveries: float) -> dict[int, int]:
+    """For each class of length the step below which tokens are reported, over the whole corpus."""
+    classes: dict[int, dict[int, int]] = {}
+    for length_class, step, n in candidates.groupBy("length_class", "step").count().collect():  # some thousand rows at most
+        classes.setdefault(length_class, {})[step] = n
+    return {length_class: reported_below(counts, false_discoveries) for length_class, counts in classes.items()}
 
 
 def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
@@ -123,7 +159,7 @@ def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
     searched again.  A null text counts as empty and has none.
     """
     scanned = materialize(docs.select("doc_id", _scanned(F.col("text")).alias("found")).select("doc_id", "found.*"), "secrets")
-    limits = _ordinary_from(scanned.select(F.explode("candidates").alias("c")).select("c.*"), false_discoveries)
+    limits = _limits(scanned.select(F.explode("candidates").alias("c")).select("c.*"), false_discoveries)
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.create_map().cast("map<int,int>")
     random = F.filter("candidates", lambda c: c["step"] < F.coalesce(F.try_element_at(limit, c["length_class"]), F.lit(LEAST + 1)))
     return scanned.select("doc_id", "known", F.transform(random, lambda c: F.struct(

@@ -47,13 +47,16 @@ class TextEncoder:
 
     For byte-level tokenizers that split text before white space, between
     words and punctuation, as GPT-2's do; the result equals encoding the text
-    at once.  Strings that look like special tokens are ordinary text.
+    at once.  A special token written out in a text becomes that token, as the
+    tokenizer has it.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = {content: np.array([i], np.uint32) for content, i in special.items()}
+        self.special_pattern = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -75,6 +78,13 @@ class TextEncoder:
         self.known |= held
 
     def ids(self, text: str) -> np.ndarray:
+        if not any(map(text.__contains__, self.special)):
+            return self._plain_ids(text)
+        found = self.special_pattern.findall(text)
+        between = [self._plain_ids(part) for part in self.special_pattern.split(text)]
+        return np.concatenate([between[0], *(ids for special, part in zip(found, between[1:]) for ids in (self.special[special], part))])
+
+    def _plain_ids(self, text: str) -> np.ndarray:
         if len(self.known) > CACHED_PIECES:  # pieces in use come back from the older half, the others go
             self.older, self.known = self.known, {}
         pieces = PIECE_STARTS.split(text) if "\0" in text or LOOSE.search(text) else text.replace(" ", "\0 ").split("\0")

@@ -100,3 +100,16 @@ def test_line_dedup_of_odd_documents(spark, odd_docs):
     out = line_dedup.drop_repeated_lines(index, odd_docs).collect()
     assert len(out) == odd_docs.count()
     assert {r["n_dropped"] for r in out if r["doc_id"] == 4} == {1}
+
+
+def test_filters_grow_with_their_keys(spark):
+    texts = {i: "\n".join(f"line {k}" for k in range(8 if i < 3 else 4000)) for i in range(6)}
+    docs = [spark.createDataFrame([(i, t) for i, t in texts.items() if first <= i < first + 3], "doc_id long, text string") for first in (0, 3)]
+    index = line_dedup.new_index(spark, 2, min_docs=3)
+    for part in docs:
+        index = line_dedup.add_documents(index, part)
+    filters = [CuckooFilter.from_bytes(r["slots"], r["spare"]) for r in index.filters.collect()]
+    assert sum((f.table > 0).sum() for f in filters) == 4000 and all(0.2 < (f.table > 0).mean() < 0.8 and not f.spare for f in filters)
+    assert {r["n_dropped"] for r in line_dedup.drop_repeated_lines(index, docs[1]).collect()} == {4000}
+    back = line_dedup.remove_documents(index, docs[1])
+    assert {r["n_dropped"] for r in line_dedup.drop_repeated_lines(back, docs[1]).collect()} == {8}
