@@ -16,12 +16,16 @@ A crowded file (thousands of lightly edited copies) would yield a quadratic
 number of pairs.  Its members are filed anew under every point within one bit
 of them: two fingerprints meet there exactly if they are near, and a point has
 at most 65 members, so the links stay few and none is lost.
+
+A text edited in a few places often changes more bits than may differ.  To
+drop near copies, every text therefore gets several fingerprints of the same
+shingles, and a pair counts as near if any of them is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice
 
 import numpy as np
@@ -30,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecare.llm.components import connected_components
+from tablecare.operators.components import connected_components
 from tablecare.session import materialize
 
 BITS = 64
@@ -38,6 +42,9 @@ HASH_SEED = 42
 REFERENCES = 16
 CROWDED = 32
 CHUNK = 1 << 16
+FINGERPRINTS = 4
+# Odd numbers that give the same shingle hash other bits for every further fingerprint.
+REMIX = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def _shingles(words: list[bytes], size: int) -> Iterator[bytes]:
@@ -46,15 +53,23 @@ def _shingles(words: list[bytes], size: int) -> Iterator[bytes]:
     return map(b" ".join, zip(*(islice(words, i, None) for i in range(size))))
 
 
-def text_fingerprint(text: bytes | None, size: int) -> int:
-    """The SimHash of one text as a signed 64-bit number; 0 for a text without words."""
+def text_fingerprints(text: bytes | None, size: int, count: int) -> list[int]:
+    """``count`` SimHashes of one text as signed 64-bit numbers; all 0 for a text without words."""
     digest = partial(xxhash.xxh64_intdigest, seed=HASH_SEED)
     shingles = _shingles((text or b"").lower().split(), size)
-    ones, total = np.zeros(BITS, np.int64), 0
+    ones, total = np.zeros((count, BITS), np.int64), 0
     while len(hashes := np.fromiter(map(digest, islice(shingles, CHUNK)), np.uint64)):
-        ones += np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int64)
+        for i in range(count):
+            mixed = hashes if i == 0 else (hashes ^ hashes >> np.uint64(32)) * REMIX[i]
+            mixed = mixed if i == 0 else mixed ^ mixed >> np.uint64(29)
+            ones[i] += np.unpackbits(mixed.astype(">u8").view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int64)
         total += len(hashes)
-    return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big", signed=True)
+    return [int.from_bytes(np.packbits(2 * row > total).tobytes(), "big", signed=True) for row in ones]
+
+
+def text_fingerprint(text: bytes | None, size: int) -> int:
+    """The SimHash of one text as a signed 64-bit number; 0 for a text without words."""
+    return text_fingerprints(text, size, 1)[0]
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
@@ -71,6 +86,14 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return simhash(text)
 
 
+def fingerprints(text: Column, shingle_words: int, count: int) -> Column:
+    """An array of ``count`` fingerprints of each text, the first as :func:`fingerprint` gives it."""
+    @F.arrow_udf("array<long>")
+    def simhashes(texts: pa.Array) -> pa.Array:
+        return pa.array([text_fingerprints(t.as_py(), shingle_words, count) for t in texts.cast(pa.large_binary())], pa.list_(pa.int64()))
+    return simhashes(text)
+
+
 def _signed(bits: int) -> int:
     return bits - (1 << BITS) if bits >> (BITS - 1) else bits
 
@@ -148,21 +171,36 @@ def duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> Data
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+def _linked_classes(classes: DataFrame, max_bits: int, count: int) -> DataFrame:
+    """``(class, root)`` for the rows of ``classes(class, fps)`` that are near another in any of their fingerprints."""
+    links = []
+    for i in range(count):
+        held = classes.select("class", F.get("fps", F.lit(i)).alias("fp"))
+        first = materialize(held.groupBy("fp").agg(F.min("class").alias("first")), "fingerprints")
+        ends = [first.select(F.col("fp").alias(end), F.col("first").alias(f"{end}_class")) for end in ("src", "dst")]
+        near = near_links(first.select("fp"), max_bits).join(ends[0], "src").join(ends[1], "dst")
+        links += [held.join(first, "fp").select(F.col("class").alias("src"), F.col("first").alias("dst")),
+                  near.select(F.col("src_class").alias("src"), F.col("dst_class").alias("dst"))]
+    return connected_components(reduce(DataFrame.unionByName, links)).withColumnsRenamed({"node": "class"})
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int, max_bits: int, count: int = FINGERPRINTS) -> DataFrame:
     """The rows of ``docs`` with one document left of each group of near duplicates.
 
-    The smallest id stays (a row without an id only if no member has one);
-    among rows that share it, the smallest text.  First one row per
-    fingerprint is kept, then one per group; both cuts happen in each task
-    before rows are shuffled, so a group of any size moves little.
+    Two texts are near if any of their ``count`` fingerprints (at most 5)
+    differs by ``max_bits`` or fewer.  The smallest id stays (a row without an
+    id only if no member has one); among rows that share it, the smallest text.
+    First one row per set of fingerprints is kept, then one per group; both
+    cuts happen in each task before rows are shuffled, so a group of any size
+    moves little.
     """
-    signed = materialize(docs.withColumn("_fp", fingerprint(F.col("text"), shingle_words)), "fingerprints")
-    roots = linked_fingerprints(signed.select(F.col("_fp").alias("fp")).distinct(), max_bits)
+    signed = materialize(docs.withColumn("_fps", fingerprints(F.col("text"), shingle_words, count)), "fingerprints")
+    classes = materialize(signed.select(F.col("_fps").alias("fps")).distinct().withColumn("class", F.monotonically_increasing_id()), "classes")
+    roots = classes.join(_linked_classes(classes, max_bits, count), "class", "left").select(
+        F.col("fps").alias("_fps"), F.coalesce("root", "class").alias("_root"))
     order = [F.col("doc_id").asc_nulls_last(), F.col("text")]
 
     def first_of(df: DataFrame, key: str) -> DataFrame:
         return df.withColumn("_n", F.row_number().over(Window.partitionBy(key).orderBy(*order))).filter("_n = 1")
 
-    rooted = (first_of(signed, "_fp").join(roots.select(F.col("fp").alias("_fp"), F.col("root").alias("_root")), "_fp", "left")
-              .withColumn("_root", F.coalesce("_root", "_fp")))
-    return first_of(rooted, "_root").select(*docs.columns)
+    return first_of(first_of(signed, "_fps").join(roots, "_fps"), "_root").select(*docs.columns)

@@ -4,8 +4,8 @@ from collections import Counter
 import xxhash
 
 from tablecare.llm import line_dedup, simhash
-from tablecare.llm.components import connected_components
 from tablecare.llm.cuckoo import CuckooFilter
+from tablecare.operators.components import connected_components
 
 
 def plain_components(nodes, near):
@@ -113,3 +113,16 @@ def test_filters_grow_with_their_keys(spark):
     assert {r["n_dropped"] for r in line_dedup.drop_repeated_lines(index, docs[1]).collect()} == {4000}
     back = line_dedup.remove_documents(index, docs[1])
     assert {r["n_dropped"] for r in line_dedup.drop_repeated_lines(back, docs[1]).collect()} == {8}
+
+
+def test_lightly_edited_copies_go_and_others_stay(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(4000)]
+    texts = [[rng.choice(words) for _ in range(300)] for _ in range(150)]
+    copies = [t[:] for t in texts[:100]]
+    for t in copies:
+        t[rng.randrange(300)] = "edited"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + copies)], "doc_id long, text string")
+    one, several = ({r["doc_id"] for r in simhash.keep_one_per_group(docs, 3, 2, count).collect()} for count in (1, 4))
+    assert set(range(150)) <= several <= one
+    assert len(several) <= 160 < len(one)
