@@ -26,7 +26,7 @@ from tablecare.session import run_dir
 
 END_OF_DOCUMENT = 0
 SEGMENT_TOKENS = 1 << 20
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 SCHEMA = ("part int, segment int, first_id long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
           "levels array<struct<chunks:binary,goes_on:binary,ranks:binary>>")
 # A byte-level tokenizer of this family never joins text across these places.
