@@ -32,6 +32,7 @@ from tablecare.plans.emr import (
 from tablecare.plans.erp import mask_partners_full
 from tablecare.plans.erp import deidentify_erp
 from tablecare.plans.lab import deidentify_lab
+from tablecare.plans.refresh import keep_identities, patients_since
 from tablecare.plans.settings import MaskSettings
 from tablecare.session import materialize
 from tablecare.sources.tables import read_tables, reads_from, write_tables
@@ -40,8 +41,9 @@ from tablecare.sources.tables import read_tables, reads_from, write_tables
 @dataclass
 class AnonymiseResult:
     """What a run returns: the crosswalk (recomputable from the masked tables),
-    the masked tables (as written, when a target was given), and the
-    partners and LAB patients the crosswalk missed."""
+    the masked tables (as written, when a target was given), the partners and
+    LAB patients the crosswalk missed, and, where an earlier crosswalk was
+    given, the patients new since then."""
 
     crosswalk: DataFrame
     emr: dict
@@ -49,6 +51,7 @@ class AnonymiseResult:
     erp: dict
     unmatched_partners: DataFrame
     unmatched_lab_patients: DataFrame | None
+    new_patients: DataFrame | None = None
 
 
 def unmatched_partner_refs(partner: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -107,13 +110,20 @@ def _stored(tables: dict, folder: str) -> dict:
 
 
 def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: str | None = None,
-              erp_fks=()) -> AnonymiseResult:
+              erp_fks=(), earlier: DataFrame | None = None) -> AnonymiseResult:
     """Run EMR, then LAB and ERP from one crosswalk; write everything under ``target``.
 
     ``target`` receives ``emr/``, ``lab/`` and ``erp/`` folders of parquet
     tables, each table overwritten whole.  Inputs are never read from the
     target.  Returns the crosswalk and the unmatched partners and patients.
+
+    With the crosswalk of an ``earlier`` run, the patients in it keep their
+    identity in all three copies, and the new ones are reported.
     """
+    def masked_emr_copy(pool: DataFrame | None = None) -> dict:
+        masked, _ = deidentify_emr(emr, settings, pool)
+        return masked if earlier is None else keep_identities(masked, emr, earlier, settings)
+
     if target is not None:
         for group in (emr, lab, erp):
             for name, df in group.items():
@@ -123,12 +133,12 @@ def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: s
         # The pool is read twice (its size and the draws); cache it for the EMR write only.
         pool = build_pool(emr["person_name"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            masked_emr = _stored(deidentify_emr(emr, settings, pool)[0], os.path.join(target, "emr"))
+            masked_emr = _stored(masked_emr_copy(pool), os.path.join(target, "emr"))
         finally:
             pool.unpersist()
-        crosswalk = emr_crosswalk(masked_emr, emr, settings.lite)
     else:
-        masked_emr, crosswalk = deidentify_emr(emr, settings)
+        masked_emr = masked_emr_copy()
+    crosswalk = emr_crosswalk(masked_emr, emr, settings.lite)
     cached = crosswalk.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         masked_lab = deidentify_lab(lab, cached, settings)
@@ -141,7 +151,8 @@ def anonymise(emr: dict, lab: dict, erp: dict, settings: MaskSettings, target: s
             masked_erp = _stored(masked_erp, os.path.join(target, "erp"))
     finally:
         cached.unpersist()
-    return AnonymiseResult(crosswalk, masked_emr, masked_lab, masked_erp, unmatched, unmatched_lab_patients(lab, crosswalk))
+    return AnonymiseResult(crosswalk, masked_emr, masked_lab, masked_erp, unmatched, unmatched_lab_patients(lab, crosswalk),
+                           None if earlier is None else patients_since(crosswalk, earlier))
 
 
 def pseudonymous_top_customers(emr: dict, partner: DataFrame, sales: DataFrame, settings: MaskSettings,

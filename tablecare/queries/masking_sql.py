@@ -42,13 +42,14 @@ masked_name AS (
 )"""
 
 
-_AGE = f"date_diff('day', birthdate, {AS_OF_DATE})"
-_LIMIT = f"(CASE WHEN {_AGE} >= 5476 THEN 182 WHEN {_AGE} >= 1825 THEN 91 ELSE 30 END)"
-
-MASKED_PERSON_CTE = f"""
+def masked_person_cte(as_of: str = AS_OF_DATE) -> str:
+    """Masked persons, their age taken at the SQL date ``as_of``."""
+    age = f"date_diff('day', birthdate, {as_of})"
+    limit = f"(CASE WHEN {age} >= 5476 THEN 182 WHEN {age} >= 1825 THEN 91 ELSE 30 END)"
+    return f"""
 jittered AS (
     SELECT person_id, uuid, gender,
-           CAST(birthdate - CAST({sql_draw_whole('birthdate', 'person_id', '0', _LIMIT)} AS INTEGER) AS DATE) AS birthdate,
+           CAST(birthdate - CAST({sql_draw_whole('birthdate', 'person_id', '0', limit)} AS INTEGER) AS DATE) AS birthdate,
            {sql_fair_flag('estimated', 'person_id')} AS birthdate_estimated,
            dead,
            death_date + to_days(CAST({sql_draw_whole('death', 'person_id', '-91', '0')} AS INTEGER)) AS shifted_death,
@@ -63,6 +64,9 @@ masked_person AS (
     FROM jittered
 )"""
 
+
+MASKED_PERSON_CTE = masked_person_cte()
+
 NEW_IDENTIFIERS_CTE = f"""
 id_prefixes AS (
     SELECT DISTINCT upper(substr(identifier, 1, 3)) AS prefix
@@ -117,9 +121,9 @@ crosswalk AS (
 )"""
 
 
-def masked_crosswalk_ctes(lite: bool = False) -> str:
+def masked_crosswalk_ctes(lite: bool = False, as_of: str = AS_OF_DATE) -> str:
     """Every CTE needed for ``crosswalk`` after full or lite masking."""
-    return ",".join([NAME_POOL_CTE, masked_names_cte(20 if lite else None), MASKED_PERSON_CTE,
+    return ",".join([NAME_POOL_CTE, masked_names_cte(20 if lite else None), masked_person_cte(as_of),
                      NEW_IDENTIFIERS_CTE, crosswalk_cte("masked_person", "masked_name", "new_ids", lite)])
 
 
