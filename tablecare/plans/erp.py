@@ -121,18 +121,30 @@ SEARCHED_FIELDS = ["title", "uri", "object", "tags"]
 IDENTIFIER_WORD = "[A-Za-z0-9-]+"
 
 
+def _outline(word: Column) -> Column:
+    """Length of a word and whether it starts and ends in a digit, as one of at most 400 numbers."""
+    starts, ends = (F.substring(word, at, 1).between("0", "9").cast("int") for at in (1, -1))
+    return F.least(F.length(word), F.lit(99)) * 4 + starts * 2 + ends
+
+
 def identity_leaks(events: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Where events still show a real identifier as a whole word, ignoring ASCII case.
 
     ``events`` are redacted first and re-delivered copies count once.  Returns
-    ``event_id, field, identifier, category, hits``.  Only a word that is an
-    identifier survives the join, whose right side has one row per identifier.
+    ``event_id, field, identifier, category, hits``.  Words that no identifier
+    resembles are dropped before any are moved between tasks, as each event
+    has many and the same ones occur in most.
     """
     real = (identifiers.filter(F.trim("identifier").rlike(f"^{IDENTIFIER_WORD}$"))
-            .select(F.upper(F.trim("identifier")).alias("identifier")).distinct())
+            .select(F.upper(F.trim("identifier")).alias("identifier")))
+    outlines = real.select(_outline(F.col("identifier")).alias("outline")).distinct()
     fields = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in SEARCHED_FIELDS]))
-    words = (redact_sale_orders(events.dropDuplicates(["id"])).select(F.col("id").alias("event_id"), "category", fields.alias("f"))
-             .select("event_id", "category", "f.field", F.explode(F.regexp_extract_all("f.value", F.lit(IDENTIFIER_WORD), F.lit(0))).alias("word"))
-             .withColumn("identifier", F.upper("word")))
-    return (words.join(real, "identifier").groupBy("event_id", "field", "identifier", "category")
+    words = (redact_sale_orders(events).select(F.col("id").alias("event_id"), "category", fields.alias("f"))
+             .select("event_id", "category", "f.field",
+                     F.posexplode(F.regexp_extract_all("f.value", F.lit(IDENTIFIER_WORD), F.lit(0))).alias("place", "word"))
+             .withColumn("outline", _outline(F.col("word"))).join(F.broadcast(outlines), "outline", "left_semi")
+             .select("event_id", "category", "field", "place", F.upper("word").alias("identifier")))
+    # Spreading the matches by event leaves Spark free to split the join where one identifier is very frequent.
+    shown = words.join(real, "identifier", "left_semi").repartition("event_id").distinct()
+    return (shown.groupBy("event_id", "field", "identifier", "category")
             .agg(F.count(F.lit(1)).alias("hits")).select("event_id", "field", "identifier", "category", "hits"))

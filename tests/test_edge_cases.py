@@ -370,3 +370,25 @@ def test_materialize_stores_under_the_shared_folder_and_keeps_rows(spark):
     shared = plain(spark.conf.get("spark.checkpoint.dir")).rstrip("/")
     assert stored.inputFiles() and all(plain(f).startswith(shared + "/") for f in stored.inputFiles())
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_leak_search_splits_a_very_frequent_identifier(spark, capsys):
+    """One made-up identifier in every event does not gather all matches in one task."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"}
+    before = {name: spark.conf.get(name) for name in conf}
+    events = spark.range(0, 20000, 1, 8).select(
+        "id", F.lit("Visit").alias("title"), F.lit("visit").alias("category"), F.lit("/visit").alias("uri"),
+        F.lit("rma000001 saw RMA000001, not RMA0000012 or xRMA000001").alias("object"), F.lit(None).cast("string").alias("tags"))
+    identifiers = spark.createDataFrame([(" RMA000001 ",), ("RMA000002",), ("RMA_00003",)], "identifier string")
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        leaks = erp_plan.identity_leaks(events.union(events.limit(50)), identifiers)
+        rows = leaks.collect()
+        leaks.explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 20000 and {tuple(r)[1:] for r in rows} == {("object", "RMA000001", "visit", 2)}
+    assert "skew=true" in capsys.readouterr().out
