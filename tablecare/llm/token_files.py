@@ -8,14 +8,16 @@ directly addressable codes (see ``token_codes``).
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,24 +28,46 @@ from tablecare.session import run_dir
 
 END_OF_DOCUMENT = 0
 SEGMENT_TOKENS = 1 << 20
+BLOCK_BYTES = 1 << 24
 CACHED_PIECES = 500_000
+LONGEST_CACHED = 64
+PIECES_AT_ONCE = 10_000
 SCHEMA = ("part int, segment int, first_id long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
           "levels array<struct<chunks:binary,goes_on:binary,ranks:binary>>")
-# A byte-level tokenizer of this family never joins text across these places.
-PIECE_STARTS = re.compile(r"(?<=\S)(?=\s\S)")
-SENTENCE_MARKS = ".,;:!?"
-# Texts with neighbouring white space are not cut at every space.
-LOOSE = re.compile(r"\s\s")
 
 
-def _atoms(piece: str) -> Iterator[str]:
-    for part in PIECE_STARTS.split(piece):
-        word = part.rstrip(SENTENCE_MARKS)
-        yield from (word, part[len(word):]) if len(word) < len(part) and word[-1:].isalnum() else (part,)
+def _among(values: bytes) -> np.ndarray:
+    """A table that says of each byte whether it is one of ``values``."""
+    return np.isin(np.arange(256), list(values))
+
+
+WHITE_SPACE = _among(b"\t\n\v\f\r ")
+SENTENCE_MARKS = _among(b".,;:!?")
+LETTERS_AND_DIGITS = _among((string.ascii_letters + string.digits).encode())
+VISIBLE = _among(bytes(range(33, 127)))
+# The last byte but one of every white space character outside ASCII (and of some others).
+WIDE_SPACE = _among(b"\xc2\x80\x81\x9a")
+
+
+def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Where the pieces of UTF-8 texts start, and the end of the last.
+
+    A byte-level tokenizer of this family never joins text across these
+    places: before white space that follows something else, and between a
+    letter or digit and a sentence mark.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(WHITE_SPACE[data])
+    before = data[spaces - 1]
+    starts[spaces[VISIBLE[before] | (before > 127) & ~WIDE_SPACE[data[spaces - 2]]]] = True
+    marks = np.flatnonzero(SENTENCE_MARKS[data])
+    starts[marks[LETTERS_AND_DIGITS[data[marks - 1]]]] = True
+    starts[text_offsets] = True
+    return np.flatnonzero(starts)
 
 
 class TextEncoder:
-    """Token ids of texts, remembering those of pieces seen before.
+    """Token ids of texts; each distinct piece of many texts is encoded once, and remembered.
 
     For byte-level tokenizers that split text before white space, between
     words and punctuation, as GPT-2's do; the result equals encoding the text
@@ -54,45 +78,49 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special = {content: np.array([i], np.uint32) for content, i in special.items()}
-        self.special_pattern = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
+        # Texts with a special token that a cut could part, or that takes in white space after it, stay whole.
+        self.uncut = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.rstrip or self._is_cut(t.content)]
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        held = {p: self.older[p] for p in pieces if p in self.older}
-        atoms = {p: list(_atoms(p)) for p in pieces if p not in held}
-        new = {a for parts in atoms.values() for a in parts if a not in self.known and a not in self.older}
-        # Words after a space are encoded in one go, as the tokenizer keeps them apart and numbers them.
-        words = [a for a in new if a[:1] == " " and a[1:].isalpha()]
-        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
-        ids = [array("I") for _ in words]
-        for word, token in zip(found.word_ids, found.ids):
-            ids[word].append(token)
-        self.known |= {word: tokens.tobytes() for word, tokens in zip(words, ids)}
-        for atom in new.difference(words):
-            self.known[atom] = array("I", self.tokenizer.encode(atom, add_special_tokens=False).ids).tobytes()
-        for piece, parts in atoms.items():
-            held[piece] = b"".join([self.known.get(a) or self.older.get(a, b"") for a in parts])
-        self.known |= held
 
-    def ids(self, text: str) -> np.ndarray:
-        if not any(map(text.__contains__, self.special)):
-            return self._plain_ids(text)
-        found = self.special_pattern.findall(text)
-        between = [self._plain_ids(part) for part in self.special_pattern.split(text)]
-        return np.concatenate([between[0], *(ids for special, part in zip(found, between[1:]) for ids in (self.special[special], part))])
-
-    def _plain_ids(self, text: str) -> np.ndarray:
-        if len(self.known) > CACHED_PIECES:  # pieces in use come back from the older half, the others go
-            self.older, self.known = self.known, {}
-        pieces = PIECE_STARTS.split(text) if "\0" in text or LOOSE.search(text) else text.replace(" ", "\0 ").split("\0")
+    @staticmethod
+    def _is_cut(text: str) -> bool:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return len(_piece_offsets(data, np.array([0, len(data)]))) > 2
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces."""
         found = list(map(self.known.get, pieces))
-        if None in found:
-            self._learn({p for p, ids in zip(pieces, found) if ids is None})
-            found = map(self.known.get, pieces)
-        return np.frombuffer(b"".join(found), np.uint32)
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for start in range(0, len(new), PIECES_AT_ONCE):
+            some = new[start:start + PIECES_AT_ONCE]
+            for i, encoding in zip(some, self.tokenizer.encode_batch_fast([pieces[i] for i in some], add_special_tokens=False)):
+                found[i] = array("I", encoding.ids).tobytes()
+        if len(self.known) + len(new) > CACHED_PIECES:  # pieces in use stay, the others go
+            self.known, new = {}, range(len(pieces))
+        self.known |= {pieces[i]: found[i] for i in new if len(pieces[i]) <= LONGEST_CACHED}
+        return found
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null text has none."""
+        texts = texts.fill_null("").cast(pa.string())
+        offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        offsets = offsets - offsets[0]
+        starts = _piece_offsets(data, offsets)
+        whole = np.zeros(len(texts) + 1, bool)
+        for special in self.uncut:
+            whole[:-1] |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        if whole.any():
+            starts = starts[~whole[np.searchsorted(offsets, starts, "right") - 1] | np.isin(starts, offsets)]
+        pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        found = self._piece_ids(pieces.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), np.uint32)).take(pieces.indices)
+        values, places = ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+        return [values[a:b] for a, b in pairwise(places)]
+
+    def ids(self, text: str) -> np.ndarray:
+        return self.encode(pa.array([text], pa.string()))[0]
 
 
 @lru_cache(maxsize=1)
@@ -101,6 +129,14 @@ def text_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
+def encoded(encoder: TextEncoder, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each text, encoded in blocks of about ``BLOCK_BYTES``."""
+    blocks = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
+    ends = [*(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+    for start, end in zip([0, *ends], ends):
+        yield from encoder.encode(texts[start:end])
+
+
 def _segment(part: int, number: int, ids: list[int | None], tokens: list[np.ndarray]) -> pa.RecordBatch:
     values = np.concatenate(tokens)
     row = {"part": part, "segment": number, "first_id": ids[0], "n_tokens": len(values), "doc_ids": ids,
@@ -122,9 +158,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         encoder, part, number = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         ids, tokens, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids.append(doc_id.as_py())
-                tokens.append(np.append(encoder.ids(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)))
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoded(encoder, batch.column(1))):
+                ids.append(doc_id)
+                tokens.append(np.append(found, np.uint32(END_OF_DOCUMENT)))
                 held += len(tokens[-1])
                 if held >= SEGMENT_TOKENS:
                     yield _segment(part, number, ids, tokens)
