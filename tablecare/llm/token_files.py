@@ -28,7 +28,7 @@ from tablecare.session import run_dir
 
 END_OF_DOCUMENT = 0
 SEGMENT_TOKENS = 1 << 20
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 CACHED_PIECES = 500_000
 LONGEST_CACHED = 64
 PIECES_AT_ONCE = 10_000
@@ -80,24 +80,37 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         # Texts with a special token that a cut could part, or that takes in white space after it, stay whole.
         self.uncut = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.rstrip or self._is_cut(t.content)]
-        self.known: dict[str, bytes] = {}
+        # Held as arrays: as Python objects they would take several times the memory.
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     @staticmethod
     def _is_cut(text: str) -> bool:
         data = np.frombuffer(text.encode(), np.uint8)
         return len(_piece_offsets(data, np.array([0, len(data)]))) > 2
 
-    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+    def _new_ids(self, pieces: pa.StringArray) -> pa.ListArray:
+        """The ids of pieces that are not remembered."""
+        ids, ends = array("I"), [0]
+        for start in range(0, len(pieces), PIECES_AT_ONCE):
+            for encoding in self.tokenizer.encode_batch_fast(pieces[start:start + PIECES_AT_ONCE].to_pylist(), add_special_tokens=False):
+                ids.extend(encoding.ids)
+                ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.uint32)))
+
+    def _piece_ids(self, pieces: pa.StringArray) -> pa.ListArray:
         """The ids of distinct pieces."""
-        found = list(map(self.known.get, pieces))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), PIECES_AT_ONCE):
-            some = new[start:start + PIECES_AT_ONCE]
-            for i, encoding in zip(some, self.tokenizer.encode_batch_fast([pieces[i] for i in some], add_special_tokens=False)):
-                found[i] = array("I", encoding.ids).tobytes()
-        if len(self.known) + len(new) > CACHED_PIECES:  # pieces in use stay, the others go
-            self.known, new = {}, range(len(pieces))
-        self.known |= {pieces[i]: found[i] for i in new if len(pieces[i]) <= LONGEST_CACHED}
+        places = pc.index_in(pieces, self.known).fill_null(-1).to_numpy().copy()
+        new = places < 0
+        unused = np.ones(len(self.known), bool)
+        unused[places[~new]] = False
+        places[new] = len(self.known) + np.arange(new.sum())
+        found = pa.concat_arrays([self.known_ids, self._new_ids(pieces.filter(pa.array(new)))]).take(pa.array(places))
+        # The pieces in use come first, so those unused for longest are the first to go.
+        short = pc.less_equal(pc.binary_length(pieces), LONGEST_CACHED)
+        unused = pa.array(unused)
+        self.known, self.known_ids = (
+            pa.concat_arrays([now.filter(short)[:CACHED_PIECES], before.filter(unused)])[:CACHED_PIECES]
+            for now, before in ((pieces, self.known), (found, self.known_ids)))
         return found
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -113,9 +126,7 @@ class TextEncoder:
         if whole.any():
             starts = starts[~whole[np.searchsorted(offsets, starts, "right") - 1] | np.isin(starts, offsets)]
         pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
-        found = self._piece_ids(pieces.dictionary.to_pylist())
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), np.uint32)).take(pieces.indices)
+        ids = self._piece_ids(pieces.dictionary).take(pieces.indices)
         values, places = ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(starts, offsets)]
         return [values[a:b] for a, b in pairwise(places)]
 
@@ -135,6 +146,7 @@ def encoded(encoder: TextEncoder, texts: pa.Array) -> Iterator[np.ndarray]:
     ends = [*(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
     for start, end in zip([0, *ends], ends):
         yield from encoder.encode(texts[start:end])
+        pa.default_memory_pool().release_unused()  # else a worker keeps what its largest block took
 
 
 def _segment(part: int, number: int, ids: list[int | None], tokens: list[np.ndarray]) -> pa.RecordBatch:
